@@ -11,10 +11,6 @@ tags, which is the size of the category vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,77 +24,70 @@ _PAIR_SCHEMA = (
 _BLOCK_CELLS = 4_000_000
 
 
-class _GramAccumulator:
-    """Tag-by-tag sums of shared customers and of count products."""
-
-    def __init__(self) -> None:
-        self.index: dict[str, int] = {}
-        self.names: list[str] = []
-        self.shared = np.zeros((0, 0))
-        self.product = np.zeros((0, 0))
-
-    def _codes(self, values: np.ndarray) -> np.ndarray:
-        uniq, inverse = np.unique(values, return_inverse=True)
-        for name in uniq:
-            if name not in self.index:
-                self.index[name] = len(self.names)
-                self.names.append(name)
-        k = len(self.names)
-        if self.shared.shape[0] < k:
-            grow = np.zeros((k, k))
-            grow[: self.shared.shape[0], : self.shared.shape[0]] = self.shared
-            self.shared = grow
-            grow = np.zeros((k, k))
-            grow[: self.product.shape[0], : self.product.shape[0]] = self.product
-            self.product = grow
-        lookup = np.array([self.index[name] for name in uniq], dtype=np.int64)
-        return lookup[inverse]
-
-    def add(self, rows: np.ndarray, tags: np.ndarray, counts: np.ndarray, n_rows: int) -> None:
-        """Add customers ``0..n_rows-1``; element i is (rows[i], tags[i], counts[i])."""
-        if len(tags) == 0:
-            return
-        codes = self._codes(tags)
-        k = len(self.names)
-        step = max(1, _BLOCK_CELLS // max(k, 1))
-        for start in range(0, n_rows, step):
-            sel = (rows >= start) & (rows < start + step)
-            if not sel.any():
+def _gram_partials_fn(block_cells: int = _BLOCK_CELLS):
+    """Build the per-task function for ``mapInArrow``.
+
+    Everything it needs is defined inside, so it is shipped to the Python
+    workers by value and needs no import of this package there.
+    """
+
+    def gram_partials(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        index: dict = {}
+        names: list = []
+        shared = np.zeros((0, 0))
+        product = np.zeros((0, 0))
+
+        def grown(m, k):
+            out = np.zeros((k, k))
+            out[: m.shape[0], : m.shape[0]] = m
+            return out
+
+        for batch in batches:
+            tags_col = batch.column("tags")
+            lengths = np.diff(np.asarray(tags_col.offsets))
+            rows = np.repeat(np.arange(batch.num_rows), lengths)
+            tags = np.asarray(tags_col.flatten().to_numpy(zero_copy_only=False), dtype=object)
+            counts = np.asarray(batch.column("counts").flatten().to_numpy(zero_copy_only=False))
+            if len(tags) == 0:
                 continue
-            block = np.zeros((min(step, n_rows - start), k))
-            np.add.at(block, (rows[sel] - start, codes[sel]), counts[sel].astype(np.float64))
-            binary = (block > 0).astype(np.float64)
-            self.shared += binary.T @ binary
-            self.product += block.T @ block
-
-    def pairs(self) -> pa.RecordBatch:
-        xs, ys = np.nonzero(self.shared)
+            uniq, inverse = np.unique(tags, return_inverse=True)
+            for name in uniq:
+                if name not in index:
+                    index[name] = len(names)
+                    names.append(name)
+            k = len(names)
+            if shared.shape[0] < k:
+                shared, product = grown(shared, k), grown(product, k)
+            codes = np.array([index[name] for name in uniq], dtype=np.int64)[inverse]
+            step = max(1, block_cells // k)
+            for start in range(0, batch.num_rows, step):
+                sel = (rows >= start) & (rows < start + step)
+                if not sel.any():
+                    continue
+                block = np.zeros((min(step, batch.num_rows - start), k))
+                np.add.at(block, (rows[sel] - start, codes[sel]), counts[sel].astype(np.float64))
+                binary = (block > 0).astype(np.float64)
+                shared += binary.T @ binary
+                product += block.T @ block
+
+        xs, ys = np.nonzero(shared)
         keep = xs != ys
         xs, ys = xs[keep], ys[keep]
-        names = np.array(self.names, dtype=object)
-        return pa.RecordBatch.from_arrays(
+        labels = np.array(names, dtype=object)
+        yield pa.RecordBatch.from_arrays(
             [
-                pa.array(names[xs], pa.string()),
-                pa.array(names[ys], pa.string()),
-                pa.array(np.rint(self.shared[xs, ys]).astype(np.int64)),
-                pa.array(np.rint(self.product[xs, ys]).astype(np.int64)),
+                pa.array(labels[xs].tolist(), pa.string()),
+                pa.array(labels[ys].tolist(), pa.string()),
+                pa.array(np.rint(shared[xs, ys]).astype(np.int64)),
+                pa.array(np.rint(product[xs, ys]).astype(np.int64)),
             ],
             names=["category_x", "category_y", "pair_customers", "pair_actions"],
         )
 
-
-def _gram_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    acc = _GramAccumulator()
-    for batch in batches:
-        tags_col = batch.column("tags")
-        counts_col = batch.column("counts")
-        offsets = np.asarray(tags_col.offsets)
-        lengths = np.diff(offsets)
-        rows = np.repeat(np.arange(batch.num_rows), lengths)
-        tags = np.asarray(tags_col.flatten().to_numpy(zero_copy_only=False), dtype=object)
-        counts = np.asarray(counts_col.flatten().to_numpy(zero_copy_only=False))
-        acc.add(rows, tags, counts, batch.num_rows)
-    yield acc.pairs()
+    return gram_partials
 
 
 def _pair_totals(actions: DataFrame) -> DataFrame:
@@ -110,7 +99,7 @@ def _pair_totals(actions: DataFrame) -> DataFrame:
     )
     return (
         per_customer.select("tags", "counts")
-        .mapInArrow(_gram_partials, _PAIR_SCHEMA)
+        .mapInArrow(_gram_partials_fn(), _PAIR_SCHEMA)
         .groupBy("category_x", "category_y")
         .agg(F.sum("pair_customers").alias("pair_customers"),
              F.sum("pair_actions").alias("pair_actions"))
