@@ -141,14 +141,59 @@ RECOMMEND_COLUMNS = [
 ]
 
 
-def recommend_candidates(weights: DataFrame, similarity: DataFrame) -> DataFrame:
-    """Each (customer, tag) weight paired with every neighbour of the tag.
+# Relative margin below a tag's k-th best power within which a neighbour is
+# kept; far above the rounding error of one multiplication.
+_POWER_MARGIN = 1e-9
+# Weights below this may lose precision when multiplied, so they are paired
+# with every neighbour instead of the pruned list.
+_SMALL_WEIGHT = 1e-200
+
+
+def neighbour_shortlist(similarity: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Neighbours of each tag that can reach some customer's top ``k``.
+
+    For one customer and source tag with weight ``w``, candidates rank by
+    ``w * power`` and then by target tag.  For a normal ``w > 0`` the
+    product is monotone in ``power``, so a neighbour whose power is clearly
+    below the tag's k-th best is beaten by ``k`` neighbours of the same
+    source and can never be chosen.  The first ``k`` targets by name are
+    kept as well, which covers a zero weight (all scores tie).  The flag
+    ``shortlisted`` marks them; other rows stay for very small weights.
+    """
+    by_power = Window.partitionBy("category_x").orderBy(F.desc("power"), F.asc("category_y"))
+    by_name = Window.partitionBy("category_x").orderBy(F.asc("category_y"))
+    whole = Window.partitionBy("category_x")
+    ranked = (
+        similarity.withColumn("_rp", F.row_number().over(by_power))
+        .withColumn("_rn", F.row_number().over(by_name))
+    )
+    kth = F.max(F.when(F.col("_rp") == k, F.col("power"))).over(whole)
+    keep = (
+        kth.isNull()
+        | (F.col("power") >= kth * F.lit(1.0 - _POWER_MARGIN))
+        | (F.col("_rn") <= k)
+    )
+    return ranked.withColumn("shortlisted", keep).drop("_rp", "_rn")
+
+
+def recommend_candidates(weights: DataFrame, similarity: DataFrame, k: int | None = None) -> DataFrame:
+    """Each (customer, tag) weight paired with the neighbours of the tag.
 
     A tag without neighbours keeps one row whose similarity columns are null.
-    The source tag stays in ``source_category`` for ranking.
+    The source tag stays in ``source_category`` for ranking.  With ``k``,
+    only neighbours that can reach a top ``k`` are paired (exactly the same
+    top ``k`` results, far fewer candidate rows).
     """
     w = weights.select("customer_id", F.col("category").alias("source_category"), "act_weight")
-    joined = w.join(similarity, w["source_category"] == similarity["category_x"], "left")
+    if k is None:
+        cond = w["source_category"] == similarity["category_x"]
+        joined = w.join(similarity, cond, "left")
+    else:
+        short = neighbour_shortlist(similarity, k)
+        cond = (w["source_category"] == short["category_x"]) & (
+            short["shortlisted"] | ~(F.abs(w["act_weight"]) >= F.lit(_SMALL_WEIGHT))
+        )
+        joined = w.join(short, cond, "left").drop("shortlisted")
     return joined.withColumn("recommend", F.col("act_weight") * F.col("power"))
 
 
@@ -174,7 +219,7 @@ def recommend_tags(
     """Tag recommendations per customer from weighted tags and tag similarity."""
     weights = user_tag_weights(actions, as_of, rate, as_coded)
     similarity = tag_similarity(actions, as_coded)
-    return top_recommendations(recommend_candidates(weights, similarity), k)
+    return top_recommendations(recommend_candidates(weights, similarity, k), k)
 
 
 __all__ = [
