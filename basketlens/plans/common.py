@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contextlib import contextmanager
+
 from basketlens.functions.time import time_parts
+from basketlens.session import drop_work_table, work_table
 from basketlens.sources.tables import actions_once, read_action_log
 
 
@@ -20,3 +23,21 @@ def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per action id, with calendar parts of the action time."""
     return time_parts(actions_once(load_log(spark, data_dir)))
+
+
+@contextmanager
+def materialized_actions(spark: SparkSession, actions: DataFrame, name: str):
+    """Write de-duplicated actions once and yield the stored table.
+
+    Jobs with many branches over the same actions (the profile, the tag
+    pipeline) then scan one compact Parquet table instead of repeating the
+    de-duplication shuffle in every branch.  The table lives under the
+    shared checkpoint folder and is removed when the block ends, so use it
+    only for work that is written out inside the block.
+    """
+    path = work_table(spark, name)
+    actions.write.mode("overwrite").parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        drop_work_table(spark, path)

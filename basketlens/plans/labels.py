@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import labels
-from basketlens.plans.common import load_actions
+from basketlens.plans.common import load_actions, materialized_actions
 from basketlens.schema import AS_OF
 from basketlens.session import table_path
 from basketlens.sources.tables import publish
@@ -14,8 +14,11 @@ from basketlens.sources.tables import publish
 def publish_profile(spark: SparkSession, actions: DataFrame, name: str, as_coded: bool,
                     output_dir: str | None = None) -> DataFrame:
     """Compute the customer profile and publish it, replacing earlier output."""
-    profile = labels.user_profile(actions, AS_OF, as_coded=as_coded)
-    return publish(spark, profile, table_path(spark, name, output_dir))
+    needed = actions.select("customer_id", "product_id", "action_time", "action_id", "type",
+                            "category", "action_date")
+    with materialized_actions(spark, needed, name) as stored:
+        profile = labels.user_profile(stored, AS_OF, as_coded=as_coded)
+        return publish(spark, profile, table_path(spark, name, output_dir))
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:

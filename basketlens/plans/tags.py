@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import recommend, tags
-from basketlens.plans.common import load_actions
+from basketlens.plans.common import load_actions, materialized_actions
 from basketlens.schema import AS_OF
 from basketlens.session import table_path
 from basketlens.sources.tables import publish
@@ -20,11 +20,14 @@ def publish_recommendations(
     with_ranking: str | None = None, output_dir: str | None = None,
 ) -> DataFrame:
     """Publish customer recommendations (and, if named, the gender ranking)."""
-    scored = tags.tag_actions(actions)
-    if with_ranking:
-        publish(spark, tags.group_top_tags(scored), table_path(spark, with_ranking, output_dir))
-    recs = recommend.recommend_tags(scored, AS_OF, as_coded=as_coded)
-    return publish(spark, recs, table_path(spark, name, output_dir))
+    needed = tags.tag_actions(actions).select(
+        "customer_id", "action_id", "type", "category", "gender", "action_date"
+    )
+    with materialized_actions(spark, needed, name) as scored:
+        if with_ranking:
+            publish(spark, tags.group_top_tags(scored), table_path(spark, with_ranking, output_dir))
+        recs = recommend.recommend_tags(scored, AS_OF, as_coded=as_coded)
+        return publish(spark, recs, table_path(spark, name, output_dir))
 
 
 def tag_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
         return f"{base}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def work_table(spark: SparkSession, name: str) -> str:
+    """A fresh path under the shared folder for an intermediate table."""
+    import uuid
+
+    return f"{shared_dir(spark)}/work/{name}-{uuid.uuid4().hex}"
+
+
+def drop_work_table(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that this run wrote with ``work_table``."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)

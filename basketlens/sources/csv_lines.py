@@ -19,13 +19,14 @@ HEADER = ",".join(ACTION_COLUMNS)
 BOM = "﻿"
 
 # One CSV field: a quoted run with doubled quotes inside, or plain text
-# without quotes or commas.
+# without quotes or commas.  Patterns end in \z: Java's $ would also match
+# before a final carriage return.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
-_LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
+_LINE = rf"^{_FIELD}(?:,{_FIELD})*\z"
 _QUOTED = r'"(?:[^"]|"")*"'
-_INTEGER = r"^-?[0-9]+$"
-_NUMBER = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_NUMBER = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Columns that may be empty (and are then null).
 OPTIONAL = ("age_range", "city_level", "shop_register_date")
