@@ -17,8 +17,13 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "multiLine": "true",
 }
+# Reading: a null is an unquoted empty field and an empty text is "".  The
+# parser reports unquoted empty fields as the null marker, so a marker that
+# never occurs in text (NUL) keeps the two apart.
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", nullValue="\u0000", emptyValue="")
+# Writing: nulls as empty fields, empty text quoted.
+CSV_WRITE_OPTIONS = dict(CSV_OPTIONS, nullValue="", emptyValue='""')
 
 
 def read_action_log(spark: SparkSession, path: str) -> DataFrame:
@@ -32,7 +37,7 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**CSV_READ_OPTIONS)
     return reader.load(path)
 
 
@@ -43,7 +48,7 @@ def read_event_log(spark: SparkSession, path: str, schema=LOG_SCHEMA) -> DataFra
     """
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)
@@ -59,7 +64,7 @@ def write_table(
     """Publish ``df`` at ``path``, replacing earlier output."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"})
+        writer = writer.options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
