@@ -14,7 +14,9 @@ from basketlens.plans.labels import publish_profile
 from basketlens.plans.tags import publish_recommendations
 from basketlens.schema import ACTION_COLUMNS, BEHAVIOURS, LOG_COLUMNS, LOG_SCHEMA
 from basketlens.session import run_dir, table_path
-from basketlens.sources.csv_lines import bad_lines, good_actions
+from pyspark import StorageLevel
+
+from basketlens.sources.csv_lines import bad_lines, classify_lines, good_actions
 from basketlens.sources.tables import actions_once, publish, read_event_log, write_table
 
 LINES_SCHEMA = StructType([
@@ -30,9 +32,17 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
-    """Validate every data line, quarantine the bad ones, publish the good ones."""
-    publish(spark, bad_lines(lines), table_path(spark, f"{name}_quarantine"))
-    return publish(spark, good_actions(lines), table_path(spark, name))
+    """Validate every data line, quarantine the bad ones, publish the good ones.
+
+    Lines are classified once; both outputs read the persisted verdicts
+    (recomputed from the lines if an executor holding them is lost).
+    """
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish(spark, bad_lines(classified, classified=True), table_path(spark, f"{name}_quarantine"))
+        return publish(spark, good_actions(classified, classified=True), table_path(spark, name))
+    finally:
+        classified.unpersist()
 
 
 def ingest_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,17 +113,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return typed.select("file_name", "line_number", "line", status.alias("status"), *ACTION_COLUMNS)
 
 
-def good_actions(lines: DataFrame) -> DataFrame:
-    """Typed actions of the good lines, keyed by file and line number."""
+def good_actions(lines: DataFrame, classified: bool = False) -> DataFrame:
+    """Typed actions of the good lines, keyed by file and line number.
+
+    ``classified`` says that ``lines`` is already the output of
+    ``classify_lines``.
+    """
+    verdicts = lines if classified else classify_lines(lines)
     return (
-        classify_lines(lines).filter(F.col("status") == F.lit("good"))
+        verdicts.filter(F.col("status") == F.lit("good"))
         .select("file_name", "line_number", *ACTION_COLUMNS)
     )
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame, classified: bool = False) -> DataFrame:
     """Data lines that cannot be parsed, with their text unchanged."""
+    verdicts = lines if classified else classify_lines(lines)
     return (
-        classify_lines(lines).filter(F.col("status") == F.lit("bad"))
+        verdicts.filter(F.col("status") == F.lit("bad"))
         .select("file_name", "line_number", "line")
     )

@@ -35,9 +35,11 @@ def keep_distinct_keys(
     """Start a stream that appends each new distinct key tuple to ``sink``."""
     prefer_disk_state(spark)
     stream = time_parts(read_stream(spark, source, LOG_SCHEMA, max_files))
+    keyed = stream.select(*keys).dropDuplicates(keys)
+    if partition_by:
+        keyed = keyed.repartition(*partition_by)
     writer = (
-        stream.select(*keys).dropDuplicates(keys)
-        .writeStream.format("parquet")
+        keyed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)

@@ -28,7 +28,9 @@ def land_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
         dates = rows.select("action_date").distinct()
         seen = landed.select("action_id", "action_date").join(dates, "action_date", "left_semi")
         rows = rows.join(seen, ["action_id", "action_date"], "left_anti")
-    rows.write.mode("append").partitionBy("action_date").parquet(table)
+    # Rebalance on the date: adaptive execution merges small dates into one
+    # file and splits a large date over several tasks.
+    rows.hint("rebalance", "action_date").write.mode("append").partitionBy("action_date").parquet(table)
 
 
 def land_actions(
