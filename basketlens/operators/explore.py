@@ -80,6 +80,7 @@ def group_mean(df: DataFrame, key: str, value: str, name: str | None = None) ->
     """Mean of ``value`` per ``key``, with its ascending rank."""
     out = name or f"mean_{value}"
     means = df.groupBy(key).agg(F.avg(value).alias(out))
+    # A global rank over one row per group.
     rank = F.row_number().over(Window.orderBy(F.asc(out), F.asc(key)))
     return means.withColumn("rank", rank.cast("int"))
 
@@ -211,7 +212,7 @@ def shop_category_report(shops: DataFrame) -> DataFrame:
         F.avg("vip_number").alias("mean_vip"),
         F.avg("shop_score").alias("mean_score"),
     )
-    share = F.col("shops") / F.sum("shops").over(Window.partitionBy())
+    share = F.col("shops") / per.select(F.sum("shops")).scalar()
     return per.select("shop_category", "shops", share.alias("share"),
                       "mean_fans", "mean_vip", "mean_score")
 

@@ -86,21 +86,24 @@ def category_orders_by_month(actions: DataFrame, months: list[str]) -> DataFrame
     wide = orders.groupBy("category").agg(
         *[F.count_if(F.col("action_month") == F.lit(m)).alias(c) for m, c in zip(months, cols)]
     )
+    # A global rank over one row per category: the category vocabulary
+    # bounds its size.
     rank = F.row_number().over(Window.orderBy(F.desc(cols[-1]), F.asc("category")))
     return wide.withColumn("rank", rank)
 
 
-def _previous_month(month: Column) -> Column:
-    return F.date_format(F.add_months(F.to_date(F.concat(month, F.lit("-01"))), -1), "yyyy-MM")
-
-
 def period_change(df: DataFrame, metric: str, period: str = "action_month", keys=()) -> DataFrame:
-    """Add the metric of the immediately preceding month, when it has a row."""
-    order = Window.partitionBy(*keys).orderBy(period) if keys else Window.orderBy(period)
-    prev_period = F.lag(period).over(order)
-    prev_value = F.lag(metric).over(order)
-    adjacent = prev_period == _previous_month(F.col(period))
-    return df.withColumn(f"previous_{metric}", F.when(adjacent, prev_value))
+    """Add the metric of the immediately preceding month, when it has a row.
+
+    A left join with the same table shifted by one month, so months that
+    have no row give null rather than the value of an older month.
+    """
+    prev = df.select(
+        *keys,
+        F.date_format(F.add_months(F.to_date(F.concat(F.col(period), F.lit("-01"))), 1), "yyyy-MM").alias(period),
+        F.col(metric).alias(f"previous_{metric}"),
+    )
+    return df.join(prev, [*keys, period], "left")
 
 
 def monthly_active_users_change(log: DataFrame) -> DataFrame:
@@ -184,6 +187,7 @@ def top_values(actions: DataFrame, column: str, behavior: str, k: int = TOP_K,
         .groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
         .orderBy(F.desc(count_name), F.asc(column)).limit(k)
     )
+    # Ranks the k rows left after the limit.
     rank = F.row_number().over(Window.orderBy(F.desc(count_name), F.asc(column)))
     return counts.select(rank.alias("rank"), column, count_name)
 
