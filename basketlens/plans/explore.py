@@ -61,3 +61,45 @@ def preview_latest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
         "action_id", "customer_id", "action_time", "type", "category"
     )
     return explore.preview(actions, [F.desc("action_time"), F.desc("action_id")], 5)
+
+
+def exploratory_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole exploratory report over the behaviour log.
+
+    Every section (profiles, audience and shop breakdowns, activity series,
+    conversion and category trends) is published as its own table under
+    ``exploratory_report/<section>``.  The result lists the sections with
+    their row counts, read back from the published tables.
+    """
+    from functools import reduce
+
+    from basketlens.plans import metrics
+    from basketlens.session import table_path
+    from basketlens.sources.tables import publish
+
+    sections = {
+        "column_profile": column_profile,
+        "describe_action_time": describe_action_time,
+        "preview_latest_actions": preview_latest_actions,
+        "audience_distribution": audience_distribution,
+        "shop_category_report": shop_category_report,
+        "fans_by_shop_category": fans_by_shop_category,
+        "fans_by_shop_category_ci": fans_by_shop_category_ci,
+        "top_viewed_brands": metrics.top_viewed_brands,
+        "top_viewed_categories": metrics.top_viewed_categories,
+        "top_ordered_categories": metrics.top_ordered_categories,
+        "hourly_activity": metrics.hourly_activity,
+        "daily_activity": metrics.daily_activity,
+        "daily_users_by_behavior": metrics.daily_users_by_behavior,
+        "activity_drop": metrics.activity_drop,
+        "monthly_kpi_report": metrics.monthly_kpi_report,
+        "category_orders_by_month": metrics.category_orders_by_month,
+        "category_orders_change": metrics.category_orders_change,
+    }
+    parts = []
+    for i, (section, job) in enumerate(sections.items()):
+        stored = publish(spark, job(spark, data_dir),
+                         table_path(spark, f"exploratory_report/{section}", output_dir))
+        parts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(i + 1).alias("position"), F.lit(section).alias("section"), "rows"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
