@@ -135,6 +135,23 @@ def tag_similarity(actions: DataFrame, as_coded: bool = False) -> DataFrame:
     )
 
 
+NEIGHBOUR_COLUMNS = ["category_x", "neighbour_rank", "category_y", "power", "counts_common"]
+
+
+def tag_neighbours(similarity: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most similar tags of each tag: highest power first, ties by name.
+
+    The window is keyed on the source tag, so each window partition holds at
+    most one row per tag of the vocabulary however large the log grows.
+    """
+    order = Window.partitionBy("category_x").orderBy(F.desc("power"), F.asc("category_y"))
+    return (
+        similarity.withColumn("neighbour_rank", F.row_number().over(order))
+        .filter(F.col("neighbour_rank") <= k)
+        .select(*NEIGHBOUR_COLUMNS)
+    )
+
+
 RECOMMEND_COLUMNS = [
     "customer_id", "act_weight", "counts_common", "category_x", "counts_category_x",
     "category_y", "counts_category_y", "power", "recommend",
@@ -227,6 +244,7 @@ __all__ = [
     "recommend_candidates",
     "recommend_tags",
     "tag_cooccurrence",
+    "tag_neighbours",
     "tag_similarity",
     "top_recommendations",
 ]

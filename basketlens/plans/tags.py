@@ -80,6 +80,12 @@ def tag_similarity_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.tag_similarity(_tag_actions(spark, data_dir), as_coded=True)
 
 
+def category_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar categories of each category, for browsing the
+    similarity graph that the recommendations are drawn from."""
+    return recommend.tag_neighbours(recommend.tag_similarity(_tag_actions(spark, data_dir)))
+
+
 def recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the top ten recommendations per customer and the gender ranking."""
     return publish_recommendations(
