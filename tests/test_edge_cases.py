@@ -132,3 +132,19 @@ def test_term_frequencies_sum_to_one(spark, data_root):
     tf = tags.tag_tfidf(tags.tag_actions(load_actions(spark, f"{data_root}/odd")))
     sums = tf.groupBy("customer_id").agg(F.sum(F.col("weight_m_p") / F.col("weight_m_s")).alias("s"))
     assert sums.filter(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+
+
+def test_neighbours_rank_by_power_then_name_and_keep_short_lists(spark):
+    rows = [("a", f"n{i:02d}", 1.0 if i < 12 else 0.5, 3) for i in range(15)]
+    rows += [("b", "x", 0.2, 1), ("b", "w", 0.2, 1), ("c", "a", 0.9, 2)]
+    sim = spark.createDataFrame(rows, "category_x string, category_y string, power double, counts_common bigint")
+    got = recommend.tag_neighbours(sim, 10).orderBy("category_x", "neighbour_rank").collect()
+    a = [r.category_y for r in got if r.category_x == "a"]
+    assert a == [f"n{i:02d}" for i in range(10)]
+    assert [(r.category_y, r.neighbour_rank) for r in got if r.category_x == "b"] == [("w", 1), ("x", 2)]
+    assert [r.category_y for r in got if r.category_x == "c"] == ["a"]
+    brute = {}
+    for x, y, p, _ in rows:
+        brute.setdefault(x, []).append((-p, y))
+    expected = {x: [y for _, y in sorted(v)[:10]] for x, v in brute.items()}
+    assert {x: [r.category_y for r in got if r.category_x == x] for x in expected} == expected
