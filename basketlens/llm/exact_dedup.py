@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.work import WorkTables
 
 #: Text that one bucket may hold before it is split.
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 16 << 20
 #: The directory stops doubling at this many leading bits (a million buckets).
 MAX_DEPTH = 20
 
