@@ -27,12 +27,14 @@ BLOCK_TOKENS = 1 << 18
 _LEVELS = "array<struct<chunks: binary, more: binary, ranks: binary>>"
 _BLOCK = f"shard int, start long, n_tokens long, docs array<long>, ends array<long>, levels {_LEVELS}"
 _LEVELS_TYPE = pa.list_(pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())]))
+#: Leading ASCII letters of a word that no other letter or accent follows.
+_LETTERS = re.compile(r"[A-Za-z]++(?![^\x00-\x7f])")
 #: White space to str.split() but not to tokenizers.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 
 
 @lru_cache(maxsize=1)
-def _word_codes(tokenizer_json: str) -> PieceCodes:
+def _text_codes(tokenizer_json: str, by_word: bool) -> PieceCodes:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -40,8 +42,24 @@ def _word_codes(tokenizer_json: str) -> PieceCodes:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    letters_ids = tokenizer.model.tokenize
+
+    @lru_cache(maxsize=1 << 16)
+    def whole_ids(part: str) -> list[int]:
+        return tokenizer.encode(part, add_special_tokens=False).ids
+
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [coded.ids for coded in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found: list[list[int]] = [[]] * len(words)
+        others = []
+        for number, word in enumerate(words):
+            if head := by_word and _LETTERS.match(word):
+                ids = [token.id for token in letters_ids(head[0].lower())]
+                found[number] = ids + whole_ids(word[head.end() :]) if head.end() < len(word) else ids
+            else:
+                others.append(number)
+        coded = tokenizer.encode_batch_fast([words[number] for number in others], add_special_tokens=False)
+        for number, text in zip(others, coded, strict=True):
+            found[number] = text.ids
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
 
@@ -50,7 +68,7 @@ def _word_codes(tokenizer_json: str) -> PieceCodes:
 
 def _writer(tokenizer_json: str, end_id: int | None, by_word: bool, block_tokens: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, shard, start = _word_codes(tokenizer_json), TaskContext.get().partitionId(), 0
+        codes, shard, start = _text_codes(tokenizer_json, by_word), TaskContext.get().partitionId(), 0
         docs: list[int | None] = []
         parts: list[np.ndarray] = []
         size = 0
@@ -102,10 +120,12 @@ def write_tokens(
 
     ``tokenizer_json`` is the content of a ``tokenizers`` file; no special
     tokens are added, but ``end_id`` (if given) follows each document.
-    ``by_word`` encodes each distinct word once, which is much faster; set it
-    for tokenizers that drop white space, as their words don't influence each
-    other.  Null texts count as empty; documents without an id come first;
-    rows repeating an id are all stored, ordered by text.
+    ``by_word`` encodes each distinct word once, which is much faster.  Set it
+    for tokenizers that fold case, drop white space and never join letters
+    with other characters, as words then don't influence each other.
+
+    Null texts count as empty; documents without an id come first; rows
+    repeating an id are all stored, ordered by text.
     """
     (
         docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("body"))
