@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import byte_pair, exact_dedup, token_store
+from basketlens.llm import byte_pair, decontaminate, exact_dedup, license_scan, quality, token_store, toxicity
 from basketlens.session import work_table
 
 
@@ -46,3 +46,26 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a scorer that needs no labels."""
+    return quality.quality_scores(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    labels = read_table(spark, data_dir, "labels").filter(~held_out)
+    scored = toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark."""
+    return decontaminate.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents state."""
+    return license_scan.licences(read_table(spark, data_dir, "documents"))
