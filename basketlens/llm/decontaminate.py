@@ -80,7 +80,8 @@ def contaminated(
     )
     hashes = items.agg(F.coalesce(F.sum(F.size("item_words")), F.lit(0)) * len(MASKS)).first()[0]
     blocks = max(1, -(-hashes // block_hashes))
-    named = docs.select(F.col(id_column).cast("long").alias("doc_id"), words_of(F.col(text_column)).alias("words"))
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("body"))
+    named = texts.select("doc_id", words_of(F.col("body")).alias("words"))
 
     def search(block: int) -> DataFrame:
         seeds = _places(items.filter(F.pmod("item", F.lit(blocks)) == block), "item", "item_words")
@@ -88,7 +89,7 @@ def contaminated(
         return hits.select("doc_id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
 
     hits = checkpointed(reduce(DataFrame.unionByName, map(search, range(blocks))).select("doc_id", "item", "shift").distinct())
-    laid = named.join(hits, "doc_id").join(items, "item")
+    laid = texts.join(hits, "doc_id").withColumn("words", words_of(F.col("body"))).join(items, "item")
     first = F.greatest(F.lit(0), -F.col("shift"))
     size = F.least(F.size("item_words"), F.size("words") - F.col("shift")) - first
     same = F.zip_with(

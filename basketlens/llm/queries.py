@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import byte_pair, decontaminate, exact_dedup, license_scan, quality, token_store, toxicity
+from basketlens.llm import byte_pair, decontaminate, exact_dedup, language, license_scan, quality, token_store, toxicity
 from basketlens.session import work_table
 
 
@@ -69,3 +69,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents state."""
     return license_scan.licences(read_table(spark, data_dir, "documents"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a third of them is held out of learning."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    documents = read_table(spark, data_dir, "documents")
+    found = language.detect_languages(documents, documents.filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
