@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import byte_pair, decontaminate, exact_dedup, language, license_scan, quality, token_store, toxicity
+from basketlens.llm import byte_pair, decontaminate, exact_dedup, language, license_scan, near_dedup, quality, token_store, toxicity
 from basketlens.session import work_table
 
 
@@ -77,3 +77,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     found = language.detect_languages(documents, documents.filter(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document of each group of near duplicates stays."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
