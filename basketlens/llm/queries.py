@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import byte_pair, decontaminate, exact_dedup, language, license_scan, near_dedup, quality, token_store, toxicity
+from basketlens.llm import byte_pair, decontaminate, exact_dedup, language, license_scan, near_dedup, quality, repeated_text, token_store, toxicity
 from basketlens.session import work_table
 
 
@@ -82,3 +82,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of near duplicates stays."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without long strings that repeat."""
+    left = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
