@@ -88,8 +88,9 @@ def contaminated(
         hits = _places(named, "doc_id", "words").join(F.broadcast(seeds.withColumnRenamed("place", "item_place").distinct()), "seed")
         return hits.select("doc_id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
 
-    hits = checkpointed(reduce(DataFrame.unionByName, map(search, range(blocks))).select("doc_id", "item", "shift").distinct())
-    laid = texts.join(hits, "doc_id").withColumn("words", words_of(F.col("body"))).join(items, "item")
+    hits = checkpointed(reduce(DataFrame.unionByName, map(search, range(blocks))).select(F.col("doc_id").alias("hit_id"), "item", "shift").distinct())
+    same_id = texts["doc_id"].eqNullSafe(hits["hit_id"])
+    laid = texts.join(hits, same_id).withColumn("words", words_of(F.col("body"))).join(items, "item")
     first = F.greatest(F.lit(0), -F.col("shift"))
     size = F.least(F.size("item_words"), F.size("words") - F.col("shift")) - first
     same = F.zip_with(
