@@ -8,8 +8,9 @@ order of the text.  Candidates are then aligned: the shingles that can be
 matched in order, near the diagonal, must make up 80 % of all of them.
 
 A list that a third of the corpus shares stays cheap: its documents are
-compared with one of them, not with each other, and those that differ from it
-are compared among themselves in the next turn until none is left.
+compared with one of them, not with each other.  Those that differ from it are
+compared with eight of their own in the next turn, then with 64, until none is
+left.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import components
@@ -31,8 +32,8 @@ WORDS, SIMILARITY = 5, 0.8
 #: the pick of one order with probability 0.8**3, and of none with 1e-5.
 ORDERS, PICKED = 16, 3
 _MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, size=ORDERS + WORDS + PICKED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Rows of long arrays that go to Python together.
-_SHINGLES = "doc_id long, shingles array<long>"
+#: Each turn compares with so many times more documents than the one before.
+MORE_HUBS = 8
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -147,15 +148,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         texts = work.store(sketches.groupBy("same_a", "same_b").agg(F.min("doc_id").alias("first_id")), "different-texts")
         firsts = sketches.join(texts.select(F.col("first_id").alias("doc_id")).dropna(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
         members = work.store(firsts.select("doc_id", F.explode("picks").alias("pick")), "picks")
-        hubs = work.store(_hubs(members), "hubs")
+        hubs = work.store(_hubs(members, 1), "hubs")
         members = members.join(hubs.select("pick"), "pick", "left_semi")
         pending = work.store(members, "members")
         wanted = pending.select("doc_id").distinct()
         words = work.store(named.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", F.transform(words_of(F.col("body")), lambda word: F.xxhash64(word)).alias("words")), "words")
         hub_words = words.select(F.col("doc_id").alias("hub"), F.col("words").alias("hub_words"))
-        links = None
+        links, count = None, 1
         while not hubs.isEmpty():
-            compared = work.store(pending.join(hubs, "pick").filter("doc_id <> hub"), "compared")
+            compared = pending.join(hubs, "pick").select("pick", "doc_id", F.explode("hubs").alias("hub"), F.array_max("hubs").alias("last_hub"))
+            compared = work.store(compared.filter("doc_id > hub"), "compared")
             pairs = compared.select("doc_id", "hub").distinct()
             checked = work.store(
                 pairs.join(words, "doc_id").join(hub_words, "hub").select("doc_id", "hub", "words", "hub_words").mapInArrow(_verify, "doc_id long, hub long, alike boolean"),
@@ -163,8 +165,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             )
             found = checked.filter("alike").select("doc_id", "hub")
             links = found if links is None else links.union(found)
-            pending = work.store(compared.join(checked.filter("not alike"), ["doc_id", "hub"], "left_semi").select("pick", "doc_id"), "members")
-            hubs = work.store(_hubs(pending), "hubs")
+            judged = compared.join(checked, ["doc_id", "hub"]).groupBy("pick", "doc_id", "last_hub").agg(F.max("alike").alias("alike"))
+            pending = work.store(judged.filter("not alike and doc_id > last_hub").select("pick", "doc_id"), "members")
+            count *= MORE_HUBS
+            hubs = work.store(_hubs(pending, count), "hubs")
         if links is None:
             links = texts.select(F.col("first_id").alias("doc_id"), F.col("first_id").alias("hub")).limit(0)
         links = links.distinct()
@@ -184,6 +188,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         )
 
 
-def _hubs(members: DataFrame) -> DataFrame:
-    """The document that the others with the same pick are compared with."""
-    return members.groupBy("pick").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
+def _hubs(members: DataFrame, count: int) -> DataFrame:
+    """The documents that the others with the same pick are compared with:
+    those of smallest id."""
+    place = F.row_number().over(Window.partitionBy("pick").orderBy("doc_id"))
+    first = members.withColumn("place", place).filter(F.col("place") <= max(2, count))
+    listed = first.groupBy("pick").agg(F.collect_list(F.when(F.col("place") <= count, F.col("doc_id"))).alias("hubs"), F.count("*").alias("n"))
+    return listed.filter("n > 1").drop("n")
