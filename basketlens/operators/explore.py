@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +41,7 @@ def describe_column(df: DataFrame, column: str) -> DataFrame:
     freq = df.filter(c.isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     top = F.min(F.struct((-F.col("n")).alias("neg"), c.alias("v")))
     return freq.agg(
-        F.sum("n").cast("bigint").alias("count"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("count"),
         F.count(F.lit(1)).alias("unique"),
         top["v"].alias("top"),
         (-top["neg"]).alias("freq"),
@@ -85,17 +84,6 @@ def group_mean(df: DataFrame, key: str, value: str, name: str | None = None) ->
     return means.withColumn("rank", rank.cast("int"))
 
 
-def _poisson_one(u):
-    """Inverse CDF of Poisson(1) at uniform ``u``."""
-    expr = None
-    cdf = 0.0
-    for k in range(0, 20):
-        cdf += math.exp(-1.0) / math.factorial(k)
-        cond = u < F.lit(cdf)
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-    return expr.otherwise(F.lit(20))
-
-
 def group_mean_ci(
     df: DataFrame,
     key: str,
@@ -104,104 +92,31 @@ def group_mean_ci(
     n_boot: int = 1000,
     level: float = 0.95,
     seed: int = 0,
-    exact_below: int = 50,
-    enumerate_below: int = 8,
 ) -> DataFrame:
     """Percentile bootstrap interval of each group's mean.
 
-    Every row gets an independent Poisson(1) weight per replicate from a
-    hash of (seed, row, replicate), so no row numbering is needed and a
-    large group is spread over many tasks.  Poisson weights conditioned on
-    summing to the group size ``n`` are exactly multinomial, i.e. a resample
-    of ``n`` draws with replacement; groups of at most ``exact_below`` rows
-    therefore draw about ``1200 * e * sqrt(n)`` candidate replicates and
-    keep the first ``n_boot`` whose weights sum to ``n``.  Larger groups use
-    the plain Poisson bootstrap, which differs from it by O(1/n).
-
-    Groups of at most ``enumerate_below`` rows have a lumpy bootstrap
-    distribution whose percentiles sit on jumps that a thousand resamples
-    cannot place reliably; for them the distribution is enumerated exactly
-    (at most 6435 multisets for 8 rows) in one small task per group.
+    Every group of n rows is resampled ``n_boot`` times by n draws with
+    replacement.  Each row makes one draw per resample: a hash of (seed, row,
+    resample) names the row drawn.  Rows of a group are numbered in the order
+    of their hashes, so the result doesn't depend on how they are stored.
     """
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
-        F.min(value).alias("_lo"), F.max(value).alias("_hi"),
-    )
-    exact = F.col("n") <= F.lit(exact_below)
-    reps = F.when(exact, F.ceil(F.lit(1200.0 * math.e) * F.sqrt(F.col("n")))).otherwise(F.lit(n_boot))
-    # One row per group: bounded by the number of groups, not by the data.
-    sizes = F.broadcast(stats.select(key, "n", reps.cast("int").alias("_reps")))
-    row_key = F.xxhash64(*[F.col(c) for c in id_cols])
-    rep = (
-        df.select(key, value, row_key.alias("_rk"))
-        .join(sizes, key)
-        .select(key, value, "_rk", "n", F.explode(F.sequence(F.lit(1), F.col("_reps"))).alias("_rep"))
+    row = F.xxhash64(*[F.col(c) for c in id_cols])
+    in_group = Window.partitionBy(key)
+    numbered = df.select(
+        key, F.col(value).alias("_v"), row.alias("_row"),
+        F.row_number().over(in_group.orderBy(row, value)).alias("_place"), F.count(F.lit(1)).over(in_group).alias("_n"),
     )
-    h = F.xxhash64(F.lit(seed), F.col("_rk"), F.col("_rep"))
-    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    weighted = rep.withColumn("_w", _poisson_one(u))
-    per_rep = weighted.groupBy(key, "_rep").agg(
-        F.sum(F.col("_w") * F.col(value)).alias("_sx"), F.sum("_w").alias("_sw"), F.first("n").alias("n")
-    )
-    usable = F.when(F.col("n") <= F.lit(exact_below), F.col("_sw") == F.col("n")).otherwise(F.col("_sw") > 0)
-    first = Window.partitionBy(key).orderBy("_rep")
+    draws = numbered.select(key, "_row", "_place", "_n", F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("_rep"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_row", "_place", "_rep"), F.col("_n")) + 1
     means = (
-        per_rep.filter(usable)
-        .withColumn("_rank", F.row_number().over(first)).filter(F.col("_rank") <= n_boot)
-        .select(key, (F.col("_sx") / F.col("_sw").cast("double")).alias("_m"))
+        draws.select(key, "_rep", drawn.alias("_place"))
+        .join(numbered.select(key, F.col("_place").cast("bigint"), "_v"), [key, "_place"])
+        .groupBy(key, "_rep").agg(F.avg("_v").alias("_m"))
     )
     lo, hi = (1.0 - level) / 2.0, 1.0 - (1.0 - level) / 2.0
     bounds = means.groupBy(key).agg(F.percentile("_m", F.array(F.lit(lo), F.lit(hi))).alias("_b"))
-    tiny = df.join(sizes.filter(F.col("n") <= F.lit(enumerate_below)).select(key), key, "left_semi")
-    exact_bounds = (
-        tiny.select(key, F.col(value).cast("double").alias("v"))
-        .groupBy(key)
-        .applyInPandas(
-            _exact_percentiles_fn(key, lo, hi),
-            f"`{key}` {df.schema[key].dataType.simpleString()}, _lo_e double, _hi_e double",
-        )
-    )
-    single = F.col("n") == 1
-    b_lo = F.coalesce(F.col("_lo_e"), F.col("_b")[0])
-    b_hi = F.coalesce(F.col("_hi_e"), F.col("_b")[1])
-    lower = F.when(single, F.col("mean")).otherwise(F.greatest(b_lo, F.col("_lo").cast("double")))
-    upper = F.when(single, F.col("mean")).otherwise(F.least(b_hi, F.col("_hi").cast("double")))
-    return (
-        stats.join(bounds, key, "left").join(exact_bounds, key, "left")
-        .select(key, "n", "mean", lower.alias("lower"), upper.alias("upper"))
-    )
-
-
-def _exact_percentiles_fn(key: str, lo: float, hi: float):
-    """Per-group function: percentiles of the exact bootstrap distribution
-    of the mean, from every multiset of n draws and its multinomial weight.
-    Defined inside a factory so it ships to the workers by value."""
-
-    def exact(pdf):
-        import itertools
-        import math
-
-        import numpy as np
-        import pandas as pd
-
-        x = np.sort(pdf["v"].to_numpy(dtype=float))
-        n = len(x)
-        means, probs = [], []
-        for combo in itertools.combinations_with_replacement(range(n), n):
-            counts = np.bincount(combo, minlength=n)
-            ways = math.factorial(n)
-            for c in counts:
-                ways //= math.factorial(int(c))
-            means.append(float(x[list(combo)].sum()) / n)
-            probs.append(ways / float(n) ** n)
-        order = np.argsort(means, kind="stable")
-        m = np.asarray(means)[order]
-        cdf = np.cumsum(np.asarray(probs)[order])
-        eps = 1e-12
-        pick = lambda q: float(m[min(np.searchsorted(cdf, q - eps), len(m) - 1)])
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "_lo_e": [pick(lo)], "_hi_e": [pick(hi)]})
-
-    return exact
+    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
+    return stats.join(bounds, key).select(key, "n", "mean", F.col("_b")[0].alias("lower"), F.col("_b")[1].alias("upper"))
 
 
 def shop_category_report(shops: DataFrame) -> DataFrame:

@@ -74,20 +74,28 @@ def merge_updates(
     """Merge ``updates`` into the stored log at ``store_path`` in place.
 
     Only the buckets holding an updated action are rewritten.  The merged
-    buckets are first written to ``staging_path`` (a folder this call owns)
-    because Spark cannot overwrite a table it is reading in the same job.
+    buckets are complete in ``staging_path`` (a folder that only merges use)
+    before any stored bucket is replaced.  If a merge is stopped while it
+    replaces them, the next call with the same ``staging_path`` finishes that
+    first.  The staged copy is emptied at the end.
     """
+    if _is_complete(spark, staging_path):
+        _replace_buckets(spark, store_path, staging_path)
     upd = updates.select(*LOG_COLUMNS).withColumn(BUCKET, bucket_of(F.col("action_id"), buckets))
     touched = upd.select(BUCKET).distinct()
     stored = read_store(spark, store_path).join(F.broadcast(touched), BUCKET, "left_semi")
     merged = resolve_pooled(stored, upd).withColumn(BUCKET, bucket_of(F.col("action_id"), buckets))
-    (
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
-    )
+    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
+    _replace_buckets(spark, store_path, staging_path)
+    spark.createDataFrame([], STORE_SCHEMA).write.mode("overwrite").parquet(staging_path)
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet write to ``path`` came to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _replace_buckets(spark: SparkSession, store_path: str, staging_path: str) -> None:
     staged = spark.read.schema(STORE_SCHEMA).parquet(staging_path)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(store_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(store_path)

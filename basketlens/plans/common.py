@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contextlib import contextmanager
 
 from basketlens.functions.time import time_parts
+from basketlens.operators.filters import filter_behavior
 from basketlens.session import drop_work_table, work_table
 from basketlens.sources.tables import actions_once, read_action_log
 
@@ -20,9 +21,13 @@ def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_action_log(spark, log_path(data_dir))
 
 
-def load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per action id, with calendar parts of the action time."""
-    return time_parts(actions_once(load_log(spark, data_dir)))
+def load_actions(spark: SparkSession, data_dir: str, types: str | list[str] | None = None) -> DataFrame:
+    """One row per action id, with calendar parts of the action time.
+
+    Copies of an action agree, so a choice of behaviours (``types``) is made
+    before copies are dropped: it reaches the scan and spares the shuffle."""
+    log = load_log(spark, data_dir)
+    return time_parts(actions_once(filter_behavior(log, types) if types else log))
 
 
 @contextmanager

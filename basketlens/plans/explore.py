@@ -45,10 +45,15 @@ def fans_by_shop_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.group_mean(shops, "shop_category", "fans_number", "mean_fans")
 
 
+#: With a handful of shops the interval's ends sit on jumps of few possible
+#: means, which a thousand resamples place too roughly.
+RESAMPLES = 10_000
+
+
 def fans_by_shop_category_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     shops = explore.shop_dimension(load_log(spark, data_dir))
     ci = explore.group_mean_ci(shops, "shop_category", "fans_number", SHOP_COLUMNS,
-                               n_boot=1000, level=0.95, seed=0)
+                               n_boot=RESAMPLES, level=0.95, seed=0)
     return ci.select("shop_category", "n", F.col("mean").alias("mean_fans"), "lower", "upper")
 
 

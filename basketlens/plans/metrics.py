@@ -40,7 +40,7 @@ def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.category_orders_by_month(load_actions(spark, data_dir), REPORT_MONTHS)
+    return metrics.category_orders_by_month(load_actions(spark, data_dir, ORDER), REPORT_MONTHS)
 
 
 def monthly_active_users_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def conversion_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_orders_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.category_orders_change(load_actions(spark, data_dir))
+    return metrics.category_orders_change(load_actions(spark, data_dir, ORDER))
 
 
 def activity_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +60,15 @@ def activity_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_viewed_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.top_values(load_actions(spark, data_dir), "brand", PAGE_VIEW, 10, "views")
+    return metrics.top_values(load_actions(spark, data_dir, PAGE_VIEW), "brand", PAGE_VIEW, 10, "views")
 
 
 def top_viewed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.top_values(load_actions(spark, data_dir), "category", PAGE_VIEW, 10, "views")
+    return metrics.top_values(load_actions(spark, data_dir, PAGE_VIEW), "category", PAGE_VIEW, 10, "views")
 
 
 def top_ordered_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.top_values(load_actions(spark, data_dir), "category", ORDER, 10, "orders")
+    return metrics.top_values(load_actions(spark, data_dir, ORDER), "category", ORDER, 10, "orders")
 
 
 def monthly_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,11 @@ BOM = "﻿"
 
 # One CSV field: a quoted run with doubled quotes inside, or plain text
 # without quotes or commas.  Patterns end in \z: Java's $ would also match
-# before a final carriage return.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
-_LINE = rf"^{_FIELD}(?:,{_FIELD})*\z"
-_QUOTED = r'"(?:[^"]|"")*"'
+# before a final carriage return.  Repeats are possessive (*+), so that a line
+# of any length needs no stack.
+_QUOTED = r'"(?:[^"]|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"^-?[0-9]+\z"
 _NUMBER = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -77,8 +78,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Returns ``file_name``, ``line_number``, ``line`` (as delivered),
     ``status`` and the twenty typed action columns.  The steps are separate
     projections: the line is split once, each field is typed once, and the
-    verdict only reads those columns.  Lines of the wrong shape are split
-    anyway (the parser is permissive) but can never be good.
+    verdict only reads those columns.  Lines of the wrong shape are never
+    split, since the splitter fails on very many fields.
     """
     text = clean_line(F.col("line"))
     staged = lines.select("file_name", "line_number", "line", text.alias("text"))
@@ -89,7 +90,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     raw_fields = staged.select(
         "file_name", "line_number", "line", "text",
         shaped.alias("shaped"),
-        F.inline(F.array(F.from_csv(F.col("text"), _RAW_SCHEMA, _CSV_OPTIONS))),
+        F.inline(F.array(F.from_csv(F.when(shaped, F.col("text")), _RAW_SCHEMA, _CSV_OPTIONS))),
     ).select(
         "file_name", "line_number", "line", "text", "shaped",
         *[F.col(c).alias(f"raw_{c}") for c in ACTION_COLUMNS],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from basketlens.schema import LOG_SCHEMA
 
@@ -45,14 +46,22 @@ def read_event_log(spark: SparkSession, path: str, schema=LOG_SCHEMA) -> DataFra
     """Read a UTF-8 CSV behaviour log with a header and typed event times.
 
     Rows that do not fit the schema fail the read rather than turn into nulls.
+    Whole numbers of type INT may be written with a fraction of zero (``5.0``),
+    as data frame tools do for columns with gaps.
     """
-    return (
-        spark.read.schema(schema)
+    whole = [field.name for field in schema.fields if field.dataType.simpleString() == "int"]
+    as_written = StructType([StructField(f.name, DoubleType() if f.name in whole else f.dataType, f.nullable) for f in schema.fields])
+    read = (
+        spark.read.schema(as_written)
         .options(**CSV_READ_OPTIONS)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)
     )
+    number = {name: F.col(name) for name in whole}
+    fits = {name: value.isNull() | (value == value.cast("int")) for name, value in number.items()}
+    wrong = {name: F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), value.cast("string"))) for name, value in number.items()}
+    return read.withColumns({name: F.when(fits[name], number[name].cast("int")).otherwise(wrong[name].cast("int")) for name in whole})
 
 
 def write_table(

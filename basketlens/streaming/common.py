@@ -49,5 +49,7 @@ def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame |
         df = reader.parquet(path)
         df.schema  # resolves the file listing
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -166,3 +166,14 @@ def test_edge_case_lines(spark):
     assert parsed.age_range == 5 and parsed.city_level is None and parsed.shop_register_date is None
     spaced = good_actions(lines.filter("line_number = 19")).collect()[0]
     assert spaced.type == " PageView "
+
+
+def test_lines_of_any_length(spark):
+    """Made-up lines that overflow naive patterns and splitters."""
+    good = ["1", "2", "2018-04-01 10:00:00", "3", "Order", "5.0", "F", "2018-01-01 00:00:00", "3", "", "BRAND", "4", "tag",
+            "2018-01-01 00:00:00", "5", "6", "7", "", "shop", "9.5"]
+    line = lambda brand: ",".join(good).replace("BRAND", brand)
+    lines = [line('"' + "x" * 200_000 + '"'), line('"' + '""' * 100_000 + '"'), "," * 30_000, '"' * 99_999]
+    frame = spark.createDataFrame([("f", n, text) for n, text in enumerate(lines)], "file_name string, line_number bigint, line string")
+    found = {r.line_number: (r.status, r.brand) for r in classify_lines(frame).collect()}
+    assert found == {0: ("good", "x" * 200_000), 1: ("good", '"' * 100_000), 2: ("bad", None), 3: ("bad", None)}

@@ -3,6 +3,8 @@ are idempotent."""
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from basketlens.operators import merge
 from basketlens.schema import LOG_COLUMNS, LOG_SCHEMA
 from basketlens.sources.tables import read_event_log, write_table
@@ -46,3 +48,22 @@ def test_merge_keeps_latest_and_update_wins_ties(spark, scratch):
     again = merge.read_store(spark, store).select(*LOG_COLUMNS)
     assert again.count() == 4
     assert {r.action_id: r.brand for r in again.collect()} == first
+
+
+def test_merge_finishes_one_that_was_stopped(spark, scratch):
+    """The stop is made up: merged buckets are staged, a stored one is gone."""
+    early, late = datetime.datetime(2018, 4, 1), datetime.datetime(2018, 4, 2)
+    store, staging = f"{scratch}/store", f"{scratch}/staging"
+    merge.create_store(spark, spark.createDataFrame([_row(n, "old", early) for n in range(40)], LOG_SCHEMA), store, 4)
+    merge.read_store(spark, store).write.partitionBy(merge.BUCKET).parquet(staging)
+    merge.read_store(spark, staging).filter(F.col(merge.BUCKET) != 1).write.mode("overwrite").partitionBy(merge.BUCKET).parquet(store)
+    merge.merge_updates(spark, spark.createDataFrame([_row(1, "new", late)], LOG_SCHEMA), store, staging, 4)
+    found = {r.action_id: r.brand for r in merge.read_store(spark, store).collect()}
+    assert found == {n: "new" if n == 1 else "old" for n in range(40)}
+    assert merge.read_store(spark, staging).count() == 0
+
+
+def test_levels_written_as_floats(spark, scratch):
+    frame = spark.createDataFrame([_row(1, "b", datetime.datetime(2018, 4, 1))], LOG_SCHEMA).withColumn("city_level", F.lit(5.0))
+    write_table(frame, f"{scratch}/csv", "csv")
+    assert read_event_log(spark, f"{scratch}/csv").first().city_level == 5
