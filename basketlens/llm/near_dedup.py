@@ -15,16 +15,17 @@ left.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import components
-from basketlens.llm.decontaminate import words_of
 from basketlens.llm.work import WorkTables
 
 WORDS, SIMILARITY = 5, 0.8
@@ -36,6 +37,14 @@ _MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, size=ORDERS + WORDS +
 MORE_HUBS = 8
 
 
+_WORD = re.compile(r"[^\W_]+")
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hashes of the lower-case runs of letters and digits."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, _WORD.findall((text or "").lower())), np.uint64)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return values ^ (values >> np.uint64(29))
@@ -106,7 +115,7 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [shingles(words) for words in _lists(batch.column(1))]
+        found = [shingles(word_hashes(text.as_py())) for text in batch.column(1)]
         places = [np.arange(1, len(f) + 1, dtype=np.uint64) for f in found]
         yield pa.RecordBatch.from_arrays(
             [
@@ -119,6 +128,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [word_hashes(text.as_py()).view(np.int64) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.int64()))], ["doc_id", "words"])
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hubs: dict[int, np.ndarray] = {}
@@ -142,9 +157,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     empty result.
     """
     named = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("body"))
-    hashed = named.select("doc_id", F.transform(words_of(F.col("body")), lambda word: F.xxhash64(word)).alias("words"))
     with WorkTables(docs.sparkSession) as work:
-        sketches = work.store(hashed.mapInArrow(_sketches, "doc_id long, same_a long, same_b long, picks array<long>"), "sketches")
+        sketches = work.store(named.mapInArrow(_sketches, "doc_id long, same_a long, same_b long, picks array<long>"), "sketches")
         texts = work.store(sketches.groupBy("same_a", "same_b").agg(F.min("doc_id").alias("first_id")), "different-texts")
         firsts = sketches.join(texts.select(F.col("first_id").alias("doc_id")).dropna(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
         members = work.store(firsts.select("doc_id", F.explode("picks").alias("pick")), "picks")
@@ -152,7 +166,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         members = members.join(hubs.select("pick"), "pick", "left_semi")
         pending = work.store(members, "members")
         wanted = pending.select("doc_id").distinct()
-        words = work.store(named.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", F.transform(words_of(F.col("body")), lambda word: F.xxhash64(word)).alias("words")), "words")
+        hashed = named.join(wanted, "doc_id").mapInArrow(_words, "doc_id long, words array<long>")
+        words = work.store(hashed.dropDuplicates(["doc_id"]), "words")
         hub_words = words.select(F.col("doc_id").alias("hub"), F.col("words").alias("hub_words"))
         links, count = None, 1
         while not hubs.isEmpty():
