@@ -10,7 +10,10 @@ matched in order, near the diagonal, must make up 80 % of all of them.
 A list that a third of the corpus shares stays cheap: its documents are
 compared with one of them, not with each other.  Those that differ from it are
 compared with eight of their own in the next turn, then with 64, until none is
-left.
+left.  Two documents of which only one is like the document compared with may
+still be alike.  One minus the similarity is a distance, so this can only be if
+the other isn't far from it either; such pairs are compared at the end, unless
+links through other documents already join them.
 """
 
 from __future__ import annotations
@@ -29,12 +32,17 @@ from basketlens.llm.components import components
 from basketlens.llm.work import WorkTables
 
 WORDS, SIMILARITY = 5, 0.8
+#: Slack for comparing distances, which are fractions of small numbers.
+ROUNDING = 1e-9
 #: Hash orders, and shingles that each picks.  A pair of similarity 0.8 shares
 #: the pick of one order with probability 0.8**3, and of none with 1e-5.
 ORDERS, PICKED = 16, 3
 _MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, size=ORDERS + WORDS + PICKED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Each turn compares with so many times more documents than the one before.
 MORE_HUBS = 8
+#: Documents that are like a hub are compared with those near it in these turns:
+#: one in 64 of them, one in 8, and all.  What a turn joins needs no later one.
+PARTS = (64, 8, 1)
 
 
 _WORD = re.compile(r"[^\W_]+")
@@ -80,32 +88,33 @@ def sketch(labelled: np.ndarray) -> np.ndarray:
     return _mixed(lists + np.arange(ORDERS, dtype=np.uint64))
 
 
-def aligned(one: np.ndarray, two: np.ndarray, similarity: float = SIMILARITY) -> bool:
-    """Whether shingles matched in order make up enough of both lists.
+def distance(one: np.ndarray, two: np.ndarray, most: float = 1 - SIMILARITY) -> float | None:
+    """The share of shingles that can't be matched in order, or None if it is
+    more than ``most``.
 
     Every labelled shingle occurs once in a list, so the best alignment is the
     longest rising run of partners' places.  Matches further from the diagonal
     than the band can't be part of a good enough alignment."""
     total = len(one) + len(two)
-    needed = similarity / (1 + similarity) * total
+    needed = (1 - most) / (2 - most) * total - ROUNDING
     if min(len(one), len(two)) < needed:
-        return False
+        return None
     order = np.argsort(two)
     at = order[np.minimum(np.searchsorted(two, one, sorter=order), len(two) - 1)]
     places = np.flatnonzero(two[at] == one)
     partners = at[places]
     partners = partners[np.abs(partners - places) <= total - 2 * needed]
     if len(partners) < needed:
-        return False
+        return None
     if (np.diff(partners) > 0).all():
-        return True
+        return 1 - len(partners) / (total - len(partners))
     ends: list[int] = []
     for place in partners.tolist():
         if not ends or place > ends[-1]:
             ends.append(place)
         else:
             ends[bisect_left(ends, place)] = place
-    return len(ends) >= needed
+    return 1 - len(ends) / (total - len(ends)) if len(ends) >= needed else None
 
 
 def _lists(column: pa.Array) -> list[np.ndarray]:
@@ -137,12 +146,12 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hubs: dict[int, np.ndarray] = {}
-        alike = []
+        apart = []
         for hub, one, two in zip(batch.column("hub").to_pylist(), _lists(batch.column("words")), _lists(batch.column("hub_words")), strict=True):
             if hub not in hubs:
                 hubs[hub] = shingles(two)
-            alike.append(aligned(shingles(one), hubs[hub]))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("hub"), pa.array(alike, pa.bool_())], ["doc_id", "hub", "alike"])
+            apart.append(distance(shingles(one), hubs[hub], 2 * (1 - SIMILARITY)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("hub"), pa.array(apart, pa.float64())], ["doc_id", "hub", "apart"])
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -169,26 +178,36 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         hashed = named.join(wanted, "doc_id").mapInArrow(_words, "doc_id long, words array<long>")
         words = work.store(hashed.dropDuplicates(["doc_id"]), "words")
         hub_words = words.select(F.col("doc_id").alias("hub"), F.col("words").alias("hub_words"))
-        links, count = None, 1
+
+        def compare(pairs: DataFrame) -> DataFrame:
+            """``apart``, the distance of each pair, null if it is far, and ``alike``."""
+            texts = pairs.join(words, "doc_id").join(hub_words, "hub").select("doc_id", "hub", "words", "hub_words")
+            near = F.coalesce(F.col("apart") <= 1 - SIMILARITY + ROUNDING, F.lit(False))
+            return work.store(texts.mapInArrow(_verify, "doc_id long, hub long, apart double").withColumn("alike", near), "checked")
+
+        near, count = None, 1
         while not hubs.isEmpty():
             compared = pending.join(hubs, "pick").select("pick", "doc_id", F.explode("hubs").alias("hub"), F.array_max("hubs").alias("last_hub"))
             compared = work.store(compared.filter("doc_id > hub"), "compared")
-            pairs = compared.select("doc_id", "hub").distinct()
-            checked = work.store(
-                pairs.join(words, "doc_id").join(hub_words, "hub").select("doc_id", "hub", "words", "hub_words").mapInArrow(_verify, "doc_id long, hub long, alike boolean"),
-                "checked",
-            )
-            found = checked.filter("alike").select("doc_id", "hub")
-            links = found if links is None else links.union(found)
+            checked = compare(compared.select("doc_id", "hub").distinct())
+            near = checked if near is None else near.union(checked)
             judged = compared.join(checked, ["doc_id", "hub"]).groupBy("pick", "doc_id", "last_hub").agg(F.max("alike").alias("alike"))
             pending = work.store(judged.filter("not alike and doc_id > last_hub").select("pick", "doc_id"), "members")
             count *= MORE_HUBS
             hubs = work.store(_hubs(pending, count), "hubs")
-        if links is None:
-            links = texts.select(F.col("first_id").alias("doc_id"), F.col("first_id").alias("hub")).limit(0)
+        if near is None:
+            near = texts.select(F.col("first_id").alias("doc_id"), F.col("first_id").alias("hub"), F.lit(0.0).alias("apart"), F.lit(True).alias("alike")).limit(0)
+        near = near.dropna().distinct()
+        links = near.filter("alike").select("doc_id", "hub")
+        groups = components(links, "doc_id", "hub")
+        for part in PARTS:
+            missed = compare(_across(near, groups, part)).filter("alike").select("doc_id", "hub")
+            if not missed.isEmpty():
+                links = links.union(missed)
+                groups = components(groups.union(missed), "node", "component")
         links = links.distinct()
         degrees = links.select(F.explode(F.array("doc_id", "hub")).alias("first_id")).groupBy("first_id").agg(F.count("*").alias("links"))
-        groups = components(links, "doc_id", "hub").withColumnRenamed("node", "first_id")
+        groups = groups.withColumnRenamed("node", "first_id")
         known = work.store(texts.join(groups, "first_id", "left").join(degrees, "first_id", "left"), "groups")
         group_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id"))
         return work.keep(
@@ -203,6 +222,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         )
 
 
+def _across(near: DataFrame, groups: DataFrame, part: int) -> DataFrame:
+    """Pairs in different groups of which one is like a hub and the other is
+    close enough to that hub to be like the first, for one in ``part`` of those
+    like the hub."""
+    group = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    hub_group = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
+    others = near.filter("not alike").join(group, "doc_id", "left").join(hub_group, "hub")
+    others = others.filter(~F.col("group").eqNullSafe(F.col("hub_group"))).select("hub", F.col("doc_id").alias("other"), F.col("apart").alias("other_apart"))
+    reached = F.col("other_apart") - F.col("apart") <= 1 - SIMILARITY + ROUNDING
+    alike = near.filter(F.col("alike") & (F.pmod(F.xxhash64("doc_id"), F.lit(part)) == 0))
+    pairs = alike.join(others, "hub").filter(reached)
+    return pairs.select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("hub")).distinct()
+
+
 def _hubs(members: DataFrame, count: int) -> DataFrame:
     """The documents that the others with the same pick are compared with:
     those of smallest id."""

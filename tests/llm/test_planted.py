@@ -53,6 +53,18 @@ def test_near_duplicates_join_planted_groups(spark):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.group_id) for r in found)
 
 
+def test_near_duplicates_of_a_document_like_the_first(spark):
+    """The third text of each three is like the second but not like the first."""
+    texts = []
+    for _ in range(8):
+        first = words(504)
+        second = [*first[:45], "changed", *first[46:]]
+        texts += [" ".join(text) for text in (first, second, edited(second, 45))]
+    assert not near_by_brute_force(texts[0], texts[2]) and near_by_brute_force(texts[1], texts[2])
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == {n: n - n % 3 for n in range(24)}
+
+
 def test_benchmark_passages_with_changed_words(spark):
     items = [words(40), words(20), words(9), words(3)]
     leaks = [words(100) + items[0] + words(50), words(30) + edited(items[0], 8) + words(9), edited(items[1], 7), words(5) + items[2]]
