@@ -5,8 +5,8 @@ the data folder.  Its result is written as Parquet and read again for the next
 stage, so a lost executor costs at most the stage that is running.
 
 Columns beyond those of ``documents`` pass through all stages but the last.
-Rows that share an id but not their text are decided together, except as exact
-copies; a null id is an id like any other.
+Every row is judged by its own text: rows are told apart by a hash of id and
+text, so ids may be null or repeat.
 """
 
 from __future__ import annotations
@@ -21,18 +21,24 @@ from basketlens.llm.queries import read_table, tokenizer_file
 from basketlens.session import work_table
 
 
-def _with_id(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
-    """Documents whose id is (``left_semi``) or isn't (``left_anti``) among
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key made of id and text in place of the id."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
+def _with_key(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
+    """Documents whose key is (``left_semi``) or isn't (``left_anti``) among
     those decided on."""
-    ids = decided.select(F.col("doc_id").alias("_decided_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_decided_id"]), how)
+    keys = decided.select(F.col("doc_id").alias("_decided_key")).distinct()
+    return docs.join(keys, F.xxhash64(docs["doc_id"], docs["text"]) == keys["_decided_key"], how)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a language that the labelled ones teach; texts without
     a letter, null and empty ones among them, go."""
-    found = language.detect_languages(docs, docs)
-    return _with_id(docs, found.filter(F.col("lang_pred") != language.UNKNOWN), "left_semi")
+    keyed = _keyed(docs)
+    found = language.detect_languages(keyed, keyed)
+    return _with_key(docs, found.filter(F.col("lang_pred") != language.UNKNOWN), "left_semi")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,13 +52,17 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _with_id(docs, near_dedup.near_duplicates(docs).filter("kept"), "left_semi")
+    """One document of each group of near duplicates: the one of smallest id."""
+    groups = near_dedup.near_duplicates(_keyed(docs)).select("doc_id", "group_id")
+    ids = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("doc_id").alias("own_id"))
+    first = F.min(F.struct(F.col("own_id").isNull().alias("no_id"), "own_id", "doc_id")).alias("first")
+    kept = groups.join(ids, "doc_id").groupBy("group_id").agg(first).select("first.doc_id")
+    return _with_key(docs, kept, "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return _with_id(docs, decontaminate.contaminated(docs, read_table(spark, data_dir, "benchmark")), "left_anti")
+    return _with_key(docs, decontaminate.contaminated(_keyed(docs), read_table(spark, data_dir, "benchmark")), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -111,3 +111,16 @@ def test_pipeline_keeps_clean_documents(spark, planted):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, planted).columns == docs.columns
         assert stage(spark, docs.limit(0), planted).count() == 0
+
+
+def test_pipeline_judges_rows_without_an_id_by_their_text(spark, planted):
+    """Made-up rows whose ids are null or repeat."""
+    item = spark.read.parquet(f"{planted}/benchmark.parquet").first().text
+    one, two, three = (" ".join(words(150)) for _ in range(3))
+    near = one.rsplit(" ", 1)[0] + " end"
+    rows = [(None, one), (None, near), (None, two), (7, two + " end"), (7, three), (None, f"{three} {item}"), (7, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, planted).collect()
+    assert {tuple(r) for r in clean} == set(rows[:5])
+    kept = {tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs.limit(5), planted).collect()}
+    assert kept in ({rows[0], *rows[3:5]}, {rows[1], *rows[3:5]})
