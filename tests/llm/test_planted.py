@@ -90,6 +90,38 @@ def test_licence_rules_need_sentences_in_order(spark):
     assert sorted((r.doc_id, r.licences) for r in found) == [(1, ["BSD-2-Clause"]), (2, []), (3, ["MIT", "Apache-2.0"]), (3, ["MIT", "Apache-2.0"])]
 
 
+GNU_NOTICE = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation{}
+ *
+ * This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY."""
+LATER = " of the License, or\n * (at your option) any later version."
+
+
+@pytest.mark.parametrize(
+    ("text", "licences"),
+    [
+        (GNU_NOTICE.format("General Public License", "; either version 2" + LATER), ["GPL-2.0-or-later"]),
+        (GNU_NOTICE.format("General Public License", "; version 2" + LATER), ["GPL-2.0-or-later"]),
+        (GNU_NOTICE.format("General Public License", "; version 2\n * of the License."), ["GPL-2.0"]),
+        (GNU_NOTICE.format("General Public License", ";\n * version 2."), ["GPL-2.0"]),
+        (GNU_NOTICE.format("General Public License version 2", "."), ["GPL-2.0"]),
+        (GNU_NOTICE.format("General Public License", ", version 3."), ["GPL-3.0"]),
+        (GNU_NOTICE.format("Lesser General Public License", "; either\n * version 2.1" + LATER), ["LGPL-2.1-or-later"]),
+        (GNU_NOTICE.format("Lesser General Public License", "; version 2.1."), ["LGPL-2.1"]),
+        (GNU_NOTICE.format("Lesser General Public License", ", either version 3" + LATER), ["LGPL-3.0-or-later"]),
+        (GNU_NOTICE.format("Affero General Public License", ", either version 3" + LATER), ["AGPL-3.0-or-later"]),
+        (GNU_NOTICE.format("Affero General Public License", ", version 3."), ["AGPL-3.0"]),
+        ("// SPDX-License-Identifier: MIT\n#include <a.h>", ["MIT"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */ int a;", ["GPL-2.0", "BSD-3-Clause"]),
+        ("# SPDX-License-Identifier: Zlib AND lgpl-2.1+\n", ["Zlib", "LGPL-2.1-or-later"]),
+    ],
+)
+def test_licence_notices(spark, text, licences):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [r.licences for r in license_scan.licences(docs).collect()] == [licences]
+
+
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
     """A made-up folder with an extra column, a null id and repeated rows."""
