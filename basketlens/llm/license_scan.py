@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Any sentence of a licence holds one of these.
-HINTS = "licen[sc]|copyright|permission|redistribut|warrant|public domain"
+HINTS = "licen[sc]|copyright|permission|redistribut|warrant|public[^\\p{L}]+domain"
 #: Where a sentence ends.  "As published by the Free Software Foundation;
 #: version 2" is one sentence.
 SENTENCE_END = r"(?!;\s+\W*version\s+\d)[.;:!?]+\s+"

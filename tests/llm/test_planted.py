@@ -122,6 +122,12 @@ def test_licence_notices(spark, text, licences):
     assert [r.licences for r in license_scan.licences(docs).collect()] == [licences]
 
 
+def test_licence_sentences_wrapped_in_public_domain(spark):
+    texts = ["This is free and unencumbered software released into the public\ndomain.", "# Dedicated to the public\n# domain under CC0."]
+    found = license_scan.licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licences) for r in found) == [(0, ["Unlicense"]), (1, ["CC0-1.0"])]
+
+
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
     """A made-up folder with an extra column, a null id and repeated rows."""
