@@ -4,7 +4,8 @@ Each mask looks at some words of a short stretch and ignores the others.  If
 the words it looks at hash alike in a document and in a benchmark item, the
 two texts are laid over each other at that place, and the stretch around it
 must agree in most words.  A passage with replaced words is found as long as
-one mask falls between the replacements.
+one mask falls between the replacements.  Items of fewer than 13 words leave
+less room, so they have shorter masks of their own.
 
 Everything is built-in column functions.  Places are joined with a broadcast
 table of benchmark hashes whose size is checked; a larger benchmark is taken
@@ -22,6 +23,12 @@ from basketlens.llm.work import checkpointed
 
 #: Words that each mask looks at (1) and ignores (0).
 MASKS = ("11101011", "1100110101", "110110000111")
+#: For items of 5 to 12 words.  Somewhere in any 10 words, one of them avoids
+#: any two replaced words, and in any 8 words any single one.
+SHORT_MASKS = ("1111", "111011")
+#: Items of fewer words are common phrases that any text may hold; up to
+#: ``EXACT`` words, all must agree.
+LEAST, EXACT = 5, 7
 #: Words that must lie over each other, and the share that must agree.
 WINDOW, AGREEING = 13, 0.8
 #: Benchmark hashes that one pass broadcasts, at about 50 bytes each.
@@ -33,22 +40,22 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _places(table: DataFrame, key: str, words: str) -> DataFrame:
+def _places(table: DataFrame, key: str, words: str, masks: tuple[str, ...]) -> DataFrame:
     """``seed`` and ``place`` (from 0) for each mask at each place of the words.
 
     The words are hashed once; what the masks see is then worked out from
     numbers, row by row in generated code.
     """
     hashed = table.select(key, F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
-    last = F.size("hashes") - min(map(len, MASKS))
+    last = F.size("hashes") - min(map(len, masks))
     placed = hashed.select(key, "hashes", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("place"))
     place = F.col("place")
     seeds = [
         F.when(
             place + len(mask) <= F.size("hashes"),
-            F.xxhash64(F.lit(number), *(F.get("hashes", place + step) for step, looks in enumerate(mask) if looks == "1")),
+            F.xxhash64(F.lit(mask), *(F.get("hashes", place + step) for step, looks in enumerate(mask) if looks == "1")),
         )
-        for number, mask in enumerate(MASKS)
+        for mask in masks
     ]
     return placed.select(key, "place", F.explode(F.array(*seeds)).alias("seed")).filter("seed is not null")
 
@@ -65,30 +72,35 @@ def contaminated(
     """Documents that hold a passage of a benchmark item.
 
     Somewhere 13 words in a row (or the whole item, if shorter) must agree in
-    at least 80 % of places.  Returns ``doc_id``, ``item_id``, ``agreeing``
+    at least 80 % of places; items of five to seven words must agree in all.
+    Returns ``doc_id``, ``item_id``, ``agreeing``
     and ``overlap`` (words that agree and that lie over each other, at the
     best place), one row per document and item.  Items of equal words count as
-    the smallest id among them.  Items and documents of fewer than eight words,
-    null and empty ones included, match nothing; so does an empty table.
+    the smallest id among them.  Items of fewer than five words, null
+    and empty ones included, match nothing, as any text may hold such a phrase;
+    so does an empty table.
     """
     items = (
         benchmark.select(F.col(item_column).alias("item_id"), words_of(F.col(item_text_column)).alias("item_words"))
-        .filter(F.size("item_words") >= min(map(len, MASKS)))
+        .filter(F.size("item_words") >= LEAST)
         .groupBy("item_words")
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item", F.xxhash64("item_words"))
     )
-    hashes = items.agg(F.coalesce(F.sum(F.size("item_words")), F.lit(0)) * len(MASKS)).first()[0]
-    blocks = max(1, -(-hashes // block_hashes))
+    short = F.size("item_words") < WINDOW
+    sizes = {row.short: row.n for row in items.groupBy(short.alias("short")).agg(F.sum(F.size("item_words")).alias("n")).collect()}
+    kinds = [(masks, items.filter(short == is_short), sizes[is_short]) for is_short, masks in ((False, MASKS), (True, SHORT_MASKS)) if is_short in sizes]
+    searches = [(masks, kind, block, blocks) for masks, kind, n in kinds for blocks in [-(-n * len(masks) // block_hashes)] for block in range(blocks)]
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("body"))
     named = texts.select("doc_id", words_of(F.col("body")).alias("words"))
 
-    def search(block: int) -> DataFrame:
-        seeds = _places(items.filter(F.pmod("item", F.lit(blocks)) == block), "item", "item_words")
-        hits = _places(named, "doc_id", "words").join(F.broadcast(seeds.withColumnRenamed("place", "item_place").distinct()), "seed")
+    def search(masks: tuple[str, ...], kind: DataFrame, block: int, blocks: int) -> DataFrame:
+        seeds = _places(kind.filter(F.pmod("item", F.lit(blocks)) == block), "item", "item_words", masks)
+        hits = _places(named, "doc_id", "words", masks).join(F.broadcast(seeds.withColumnRenamed("place", "item_place").distinct()), "seed")
         return hits.select("doc_id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
 
-    hits = checkpointed(reduce(DataFrame.unionByName, map(search, range(blocks))).select(F.col("doc_id").alias("hit_id"), "item", "shift").distinct())
+    found = [search(*one) for one in searches or [(MASKS, items, 0, 1)]]
+    hits = checkpointed(reduce(DataFrame.unionByName, found).select(F.col("doc_id").alias("hit_id"), "item", "shift").distinct())
     same_id = texts["doc_id"].eqNullSafe(hits["hit_id"])
     laid = texts.join(hits, same_id).withColumn("words", words_of(F.col("body"))).join(items, "item")
     first = F.greatest(F.lit(0), -F.col("shift"))
@@ -98,9 +110,10 @@ def contaminated(
     )
     laid = laid.select("doc_id", "item_id", F.size("item_words").alias("n"), same.alias("same"))
     window = F.least(F.lit(WINDOW), F.col("n"))
+    needed = F.when(F.col("n") <= EXACT, F.col("n")).otherwise(AGREEING * window)
     agreeing = F.exists(
         F.when(F.size("same") >= window, F.sequence(F.lit(1), F.size("same") - window + 1)),
-        lambda start: F.aggregate(F.slice("same", start, window), F.lit(0), lambda a, b: a + b) >= AGREEING * window,
+        lambda start: F.aggregate(F.slice("same", start, window), F.lit(0), lambda a, b: a + b) >= needed,
     )
     found = laid.filter(agreeing).select(
         "doc_id", "item_id", F.aggregate("same", F.lit(0), lambda a, b: a + b).alias("agreeing"), F.size("same").alias("overlap")

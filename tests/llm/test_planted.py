@@ -1,6 +1,8 @@
 """Near copies, benchmark passages and licences that the tests plant in
 made-up documents, and the pipeline that acts on them."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -78,6 +80,22 @@ def test_benchmark_passages_with_changed_words(spark):
     assert decontaminate.contaminated(docs.limit(0), benchmark).count() == decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_with_changed_words(spark):
+    items = {n: words(n) for n in range(4, 13)}
+    docs, want = [], set()
+    for n, item in items.items():
+        changes = 2 if n >= 10 else 1
+        for places in [(), *combinations(range(n), changes)]:
+            if n >= 8 or n > 4 and not places:
+                want.add((len(docs), n))
+            docs.append(words(5) + [f"new{at}" if at in places else word for at, word in enumerate(item)] + words(5))
+    found = decontaminate.contaminated(
+        spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+
+
 def test_licence_rules_need_sentences_in_order(spark):
     grant, source, binary = (license_scan.SENTENCES[name].capitalize() for name in ("bsd-grant", "bsd-source", "bsd-binary"))
     texts = {
