@@ -35,7 +35,11 @@ def _with_key(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a language that the labelled ones teach; texts without
-    a letter, null and empty ones among them, go."""
+    a letter, null and empty ones among them, go.  If no document is labelled,
+    all others stay."""
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    if lettered.filter("lang is not null").isEmpty():
+        return lettered
     keyed = _keyed(docs)
     found = language.detect_languages(keyed, keyed)
     return _with_key(docs, found.filter(F.col("lang_pred") != language.UNKNOWN), "left_semi")

@@ -180,3 +180,8 @@ def test_pipeline_judges_rows_without_an_id_by_their_text(spark, planted):
     assert {tuple(r) for r in clean} == set(rows[:5])
     kept = {tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs.limit(5), planted).collect()}
     assert kept in ({rows[0], *rows[3:5]}, {rows[1], *rows[3:5]})
+
+
+def test_pipeline_keeps_documents_without_any_label(spark, planted):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 3", None), (3, None, "en"), (None, "чай", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, planted).collect()} == {1, None}
