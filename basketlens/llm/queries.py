@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import byte_pair, decontaminate, exact_dedup, language, license_scan, near_dedup, quality, repeated_text, token_store, toxicity
+from basketlens.llm import byte_pair, decontaminate, exact_dedup, language, license_scan, near_dedup, personal_data, quality, repeated_text, token_store, toxicity
 from basketlens.session import work_table
 
 
@@ -88,3 +88,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without long strings that repeat."""
     left = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold personal data or words that reveal it."""
+    found = personal_data.personal_data(read_table(spark, data_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.FORMS]
+    by_form = F.filter("spans", lambda s: s["kind"] != personal_data.TERM)
+    return found.select("doc_id", *counts, F.sha2(joined(by_form), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
