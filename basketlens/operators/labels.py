@@ -60,8 +60,14 @@ def _nonzero(c: Column) -> Column:
     return F.nullif(c, F.lit(0))
 
 
-def day_labels(
-    actions: DataFrame,
+def day_labels(actions: DataFrame, as_of: str = AS_OF, windows: tuple[int, ...] = TRAILING_WINDOWS,
+               as_coded: bool = False) -> DataFrame:
+    """Labels computed from the days of each customer."""
+    return labels_of_days(customer_days(actions), as_of, windows, as_coded)
+
+
+def labels_of_days(
+    days: DataFrame,
     as_of: str = AS_OF,
     windows: tuple[int, ...] = TRAILING_WINDOWS,
     as_coded: bool = False,
@@ -71,7 +77,6 @@ def day_labels(
     Trailing windows end on the latest date of the whole input, of any
     behaviour; recency counts days to ``as_of``.
     """
-    days = customer_days(actions)
     latest = latest_date(days)
     date = F.col("action_date")
     ordered = F.col("orders") > 0
@@ -137,7 +142,8 @@ def order_interval(actions: DataFrame, as_coded: bool = False) -> DataFrame:
     return day_labels(actions, as_coded=as_coded).select("customer_id", "order_interval_days")
 
 
-def _three_way(count: Column) -> Column:
+def count_label(count: Column) -> Column:
+    """Label of a count: more than one, exactly one, or none."""
     return (
         F.when(F.coalesce(count, F.lit(0)) > 1, F.lit(YES))
         .when(F.coalesce(count, F.lit(0)) == 1, F.lit(NO))
@@ -148,17 +154,20 @@ def _three_way(count: Column) -> Column:
 def repurchase_label(actions: DataFrame) -> DataFrame:
     """``order_again``: more than one order, exactly one, or none."""
     return day_labels(actions).select(
-        "customer_id", _three_way(F.col("order_total")).alias("order_again")
+        "customer_id", count_label(F.col("order_total")).alias("order_again")
     )
 
 
 def _tie_labels(
     counted: DataFrame, sort_col: str, label: Column, suffix: str
 ) -> DataFrame:
-    """Join every most-frequent value per (customer, behaviour) with ','."""
-    best = Window.partitionBy("customer_id", "type").orderBy(F.desc("n"))
-    winners = counted.withColumn("r", F.rank().over(best)).filter(F.col("r") == 1)
-    aggs = []
+    """Join every most-frequent value per (customer, behaviour) with ','.
+
+    ``order_kinds`` counts the different values among the customer's orders."""
+    values = Window.partitionBy("customer_id", "type")
+    ranked = counted.withColumn("r", F.rank().over(values.orderBy(F.desc("n")))).withColumn("kinds", F.count(F.lit(1)).over(values))
+    winners = ranked.filter(F.col("r") == 1)
+    aggs = [F.max(F.when(F.col("type") == F.lit(ORDER), F.col("kinds"))).alias("order_kinds")]
     for name, prefix in LABELLED:
         picked = F.array_sort(
             F.collect_list(
@@ -199,40 +208,32 @@ def _all_customers(actions: DataFrame) -> DataFrame:
     return actions.select("customer_id").distinct()
 
 
-def peak_day_part_present(actions: DataFrame) -> DataFrame:
-    """Peak day parts for customers with a labelled behaviour."""
-    return _tie_labels(_day_part_counts(actions), "part", day_part_label(F.col("part")), "hour_bin_max")
+def _peak_day_parts(counted: DataFrame) -> DataFrame:
+    return _tie_labels(counted, "part", day_part_label(F.col("part")), "hour_bin_max").drop("order_kinds")
 
 
-def favorite_category_present(actions: DataFrame) -> DataFrame:
-    """Favourite categories for customers with a labelled behaviour."""
-    return _tie_labels(_category_counts(actions), "category", F.col("category"), "category_max")
+def _favourite_categories(counted: DataFrame) -> DataFrame:
+    return _tie_labels(counted, "category", F.col("category"), "category_max")
 
 
 def peak_day_part(actions: DataFrame) -> DataFrame:
     """Most frequent day part per behaviour; all ties, in time-of-day order."""
-    return _all_customers(actions).join(peak_day_part_present(actions), "customer_id", "left")
+    return _all_customers(actions).join(_peak_day_parts(_day_part_counts(actions)), "customer_id", "left")
 
 
 def favorite_category(actions: DataFrame) -> DataFrame:
     """Most frequent category per behaviour; all ties, in code-point order."""
-    return _all_customers(actions).join(favorite_category_present(actions), "customer_id", "left")
-
-
-def _ordered_category_count(actions: DataFrame) -> DataFrame:
-    return (
-        _category_counts(actions)
-        .groupBy("customer_id")
-        .agg(F.count_if(F.col("type") == F.lit(ORDER)).alias("order_categories"))
-    )
+    favourites = _favourite_categories(_category_counts(actions)).drop("order_kinds")
+    return _all_customers(actions).join(favourites, "customer_id", "left")
 
 
 def category_variety_label(actions: DataFrame) -> DataFrame:
     """``order_single``: orders in several categories, in one, or none."""
+    ordered = _category_counts(actions.filter(F.col("type") == F.lit(ORDER))).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     return (
         _all_customers(actions)
-        .join(_ordered_category_count(actions), "customer_id", "left")
-        .select("customer_id", _three_way(F.col("order_categories")).alias("order_single"))
+        .join(ordered, "customer_id", "left")
+        .select("customer_id", count_label(F.col("n")).alias("order_single"))
     )
 
 
@@ -256,12 +257,19 @@ def unconverted_flags(actions: DataFrame, as_coded: bool = False) -> DataFrame:
     As coded, the flags mean the reverse: some product ordered but never
     viewed (carted).
     """
+    return _flags_of_products(_product_counts(actions), as_coded)
+
+
+def _product_counts(actions: DataFrame) -> DataFrame:
     t = F.col("type")
-    per_product = actions.groupBy("customer_id", "product_id").agg(
+    return actions.groupBy("customer_id", "product_id").agg(
         F.count_if(t == F.lit(PAGE_VIEW)).alias("v"),
         F.count_if(t == F.lit(SAVED_CART)).alias("c"),
         F.count_if(t == F.lit(ORDER)).alias("o"),
     )
+
+
+def _flags_of_products(per_product: DataFrame, as_coded: bool) -> DataFrame:
     v, c, o = F.col("v") > 0, F.col("c") > 0, F.col("o") > 0
     if as_coded:
         view_flag, cart_flag = o & ~v, o & ~c
@@ -273,6 +281,39 @@ def unconverted_flags(actions: DataFrame, as_coded: bool = False) -> DataFrame:
     )
 
 
+#: The counts that a profile is made of.  Counts of separate sets of actions add
+#: up, so a profile can be kept current without reading old actions again.
+PROFILE_COUNTS = {
+    "days": (customer_days, ["customer_id", "action_date"]),
+    "day_parts": (_day_part_counts, ["customer_id", "type", "part"]),
+    "categories": (_category_counts, ["customer_id", "type", "category"]),
+    "products": (_product_counts, ["customer_id", "product_id"]),
+}
+
+
+def profile_of_counts(
+    counts: dict[str, DataFrame],
+    as_of: str = AS_OF,
+    windows: tuple[int, ...] = TRAILING_WINDOWS,
+    as_coded: bool = False,
+) -> DataFrame:
+    """The customer profile from the tables that ``PROFILE_COUNTS`` names."""
+    joined = (
+        labels_of_days(counts["days"], as_of, windows, as_coded)
+        .join(_peak_day_parts(counts["day_parts"]), "customer_id", "left")
+        .join(_favourite_categories(counts["categories"]), "customer_id", "left")
+        .join(_flags_of_products(counts["products"], as_coded), "customer_id", "left")
+        .withColumn("order_again", count_label(F.col("order_total")))
+        .withColumn("order_single", count_label(F.col("order_kinds")))
+    )
+    cols = list(PROFILE_COLUMNS)
+    if tuple(windows) != TRAILING_WINDOWS:
+        trailing = [f"count_{n}_{k}" for n in windows for k in ("order", "savedcart")]
+        active = [f"count_{n}_active" for n in windows]
+        cols = cols[:7] + trailing + active + cols[13:]
+    return joined.select(*cols)
+
+
 def user_profile(
     actions: DataFrame,
     as_of: str = AS_OF,
@@ -284,22 +325,4 @@ def user_profile(
     ``as_coded`` switches recency, order interval and the unconverted flags
     to the original script's arithmetic.
     """
-    base = day_labels(actions, as_of, windows, as_coded)
-    parts = peak_day_part_present(actions)
-    cats = favorite_category_present(actions)
-    variety = _ordered_category_count(actions)
-    flags = unconverted_flags(actions, as_coded)
-    joined = (
-        base.join(parts, "customer_id", "left")
-        .join(cats, "customer_id", "left")
-        .join(variety, "customer_id", "left")
-        .join(flags, "customer_id", "left")
-        .withColumn("order_again", _three_way(F.col("order_total")))
-        .withColumn("order_single", _three_way(F.col("order_categories")))
-    )
-    cols = list(PROFILE_COLUMNS)
-    if tuple(windows) != TRAILING_WINDOWS:
-        counts = [f"count_{n}_{k}" for n in windows for k in ("order", "savedcart")]
-        active = [f"count_{n}_active" for n in windows]
-        cols = cols[:7] + counts + active + cols[13:]
-    return joined.select(*cols)
+    return profile_of_counts({name: count(actions) for name, (count, _) in PROFILE_COUNTS.items()}, as_of, windows, as_coded)

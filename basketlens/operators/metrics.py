@@ -131,13 +131,16 @@ def _month_span(log: DataFrame) -> Column:
     return F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))
 
 
-def category_orders_change(actions: DataFrame) -> DataFrame:
-    """Per category and month: orders and change from the previous month."""
+def category_orders_change(actions: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Per category and month: orders and change from the previous month.
+
+    Months run from the first to the last action month of ``log`` (default:
+    ``actions``), also those without an order."""
     orders = actions.filter(F.col("type") == F.lit(ORDER))
     counts = orders.groupBy("category", "action_month").agg(F.count(F.lit(1)).alias("n"))
     grid = (
         counts.select("category").distinct()
-        .select("category", F.explode(_month_span(actions)).alias("m"))
+        .select("category", F.explode(_month_span(log or actions)).alias("m"))
         .select("category", F.date_format("m", "yyyy-MM").alias("action_month"))
     )
     filled = grid.join(counts, ["category", "action_month"], "left").withColumn(

@@ -1,12 +1,9 @@
 """Tag co-occurrence, tag similarity and top-k tag recommendations.
 
-Co-occurrence is the Gram matrix of the customer-by-tag count matrix.  Each
-task builds its customers' rows as a dense block over the tags it has seen
-and adds ``B.T @ B`` (shared customers) and ``N.T @ N`` (products of
-action counts) into a tag-by-tag accumulator, so no per-customer list of
-tag pairs is ever materialised; only the per-task partial sums are shuffled
-and added up by Spark.  The accumulator is square in the number of distinct
-tags, which is the size of the category vocabulary.
+Actions are first reduced to counts per customer and tag.  A join of these counts
+with themselves then gives each pair of tags of a customer once, so a customer
+never makes more rows than half the square of the tag vocabulary, however many
+actions there are.  Sums are whole numbers; one that is too large is an error.
 """
 
 from __future__ import annotations
@@ -17,94 +14,6 @@ from pyspark.sql import functions as F
 from basketlens.operators.tags import group_top_tags, tag_reach, user_tag_weights
 from basketlens.schema import AS_OF, DECAY_RATE, TOP_K
 
-_PAIR_SCHEMA = (
-    "category_x string, category_y string, pair_customers bigint, pair_actions bigint"
-)
-# Largest dense block (customers x tags) built at once inside a task.
-_BLOCK_CELLS = 4_000_000
-
-
-def _gram_partials_fn(block_cells: int = _BLOCK_CELLS):
-    """Build the per-task function for ``mapInArrow``.
-
-    Everything it needs is defined inside, so it is shipped to the Python
-    workers by value and needs no import of this package there.
-    """
-
-    def gram_partials(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        index: dict = {}
-        names: list = []
-        shared = np.zeros((0, 0))
-        product = np.zeros((0, 0))
-
-        def grown(m, k):
-            out = np.zeros((k, k))
-            out[: m.shape[0], : m.shape[0]] = m
-            return out
-
-        for batch in batches:
-            tags_col = batch.column("tags")
-            lengths = np.diff(np.asarray(tags_col.offsets))
-            rows = np.repeat(np.arange(batch.num_rows), lengths)
-            tags = np.asarray(tags_col.flatten().to_numpy(zero_copy_only=False), dtype=object)
-            counts = np.asarray(batch.column("counts").flatten().to_numpy(zero_copy_only=False))
-            if len(tags) == 0:
-                continue
-            uniq, inverse = np.unique(tags, return_inverse=True)
-            for name in uniq:
-                if name not in index:
-                    index[name] = len(names)
-                    names.append(name)
-            k = len(names)
-            if shared.shape[0] < k:
-                shared, product = grown(shared, k), grown(product, k)
-            codes = np.array([index[name] for name in uniq], dtype=np.int64)[inverse]
-            step = max(1, block_cells // k)
-            for start in range(0, batch.num_rows, step):
-                sel = (rows >= start) & (rows < start + step)
-                if not sel.any():
-                    continue
-                block = np.zeros((min(step, batch.num_rows - start), k))
-                np.add.at(block, (rows[sel] - start, codes[sel]), counts[sel].astype(np.float64))
-                binary = (block > 0).astype(np.float64)
-                shared += binary.T @ binary
-                product += block.T @ block
-
-        xs, ys = np.nonzero(shared)
-        keep = xs != ys
-        xs, ys = xs[keep], ys[keep]
-        labels = np.array(names, dtype=object)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(labels[xs].tolist(), pa.string()),
-                pa.array(labels[ys].tolist(), pa.string()),
-                pa.array(np.rint(shared[xs, ys]).astype(np.int64)),
-                pa.array(np.rint(product[xs, ys]).astype(np.int64)),
-            ],
-            names=["category_x", "category_y", "pair_customers", "pair_actions"],
-        )
-
-    return gram_partials
-
-
-def _pair_totals(actions: DataFrame) -> DataFrame:
-    """Per ordered pair of different tags: shared customers and count products."""
-    per_customer = (
-        actions.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("customer_id")
-        .agg(F.collect_list("category").alias("tags"), F.collect_list("n").alias("counts"))
-    )
-    return (
-        per_customer.select("tags", "counts")
-        .mapInArrow(_gram_partials_fn(), _PAIR_SCHEMA)
-        .groupBy("category_x", "category_y")
-        .agg(F.sum("pair_customers").alias("pair_customers"),
-             F.sum("pair_actions").alias("pair_actions"))
-    )
-
 
 def tag_cooccurrence(actions: DataFrame, as_coded: bool = False) -> DataFrame:
     """Ordered pairs of different tags sharing a customer.
@@ -112,9 +21,19 @@ def tag_cooccurrence(actions: DataFrame, as_coded: bool = False) -> DataFrame:
     ``counts_common`` counts shared customers; as coded it is the sum over
     customers of the product of their action counts in the two tags.
     """
-    totals = _pair_totals(actions)
-    common = F.col("pair_actions") if as_coded else F.col("pair_customers")
-    return totals.select("category_x", "category_y", common.alias("counts_common"))
+    counts = actions.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("n"))
+    x = counts.select("customer_id", F.col("category").alias("category_x"), F.col("n").alias("n_x"))
+    y = counts.select("customer_id", F.col("category").alias("category_y"), F.col("n").alias("n_y"))
+    common = F.sum(F.col("n_x") * F.col("n_y")) if as_coded else F.count(F.lit(1))
+    pairs = (
+        x.join(y, "customer_id").filter(F.col("category_x") < F.col("category_y"))
+        .groupBy("category_x", "category_y").agg(common.alias("counts_common"))
+    )
+    both = F.array(
+        F.struct("category_x", "category_y"),
+        F.struct(F.col("category_y").alias("category_x"), F.col("category_x").alias("category_y")),
+    )
+    return pairs.select(F.inline(both).alias("category_x", "category_y"), "counts_common")
 
 
 def tag_similarity(actions: DataFrame, as_coded: bool = False) -> DataFrame:
@@ -161,6 +80,9 @@ RECOMMEND_COLUMNS = [
 # Relative margin below a tag's k-th best power within which a neighbour is
 # kept; far above the rounding error of one multiplication.
 _POWER_MARGIN = 1e-9
+# Customers of one source tag are dealt to so many tasks.  The list of neighbours
+# is repeated as often; the vocabulary bounds its length.
+_TASKS_PER_TAG = 16
 # Weights below this may lose precision when multiplied, so they are paired
 # with every neighbour instead of the pruned list.
 _SMALL_WEIGHT = 1e-200
@@ -206,23 +128,26 @@ def recommend_candidates(weights: DataFrame, similarity: DataFrame, k: int | Non
         cond = w["source_category"] == similarity["category_x"]
         joined = w.join(similarity, cond, "left")
     else:
-        short = neighbour_shortlist(similarity, k)
-        cond = (w["source_category"] == short["category_x"]) & (
+        short = neighbour_shortlist(similarity, k).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_TASKS_PER_TAG - 1))))
+        part = F.pmod(F.xxhash64(w["customer_id"]), F.lit(_TASKS_PER_TAG))
+        cond = (w["source_category"] == short["category_x"]) & (part == short["part"]) & (
             short["shortlisted"] | ~(F.abs(w["act_weight"]) >= F.lit(_SMALL_WEIGHT))
         )
-        joined = w.join(short, cond, "left").drop("shortlisted")
+        joined = w.join(short, cond, "left").drop("shortlisted", "part")
     return joined.withColumn("recommend", F.col("act_weight") * F.col("power"))
 
 
 def top_recommendations(candidates: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per customer the ``k`` best candidates; nulls last, ties by tags."""
+    """Per customer the ``k`` best candidates; nulls last, ties by tags.
+
+    ``rank`` tells their order."""
     order = Window.partitionBy("customer_id").orderBy(
         F.desc_nulls_last("recommend"), F.asc("source_category"), F.asc_nulls_last("category_y")
     )
     return (
-        candidates.withColumn("r", F.row_number().over(order))
-        .filter(F.col("r") <= k)
-        .select(*RECOMMEND_COLUMNS)
+        candidates.withColumn("rank", F.row_number().over(order))
+        .filter(F.col("rank") <= k)
+        .select(*RECOMMEND_COLUMNS, "rank")
     )
 
 
@@ -233,7 +158,8 @@ def recommend_tags(
     as_coded: bool = False,
     rate: float = DECAY_RATE,
 ) -> DataFrame:
-    """Tag recommendations per customer from weighted tags and tag similarity."""
+    """Tag recommendations per customer from weighted tags and tag similarity,
+    with their ``rank``."""
     weights = user_tag_weights(actions, as_of, rate, as_coded)
     similarity = tag_similarity(actions, as_coded)
     return top_recommendations(recommend_candidates(weights, similarity, k), k)

@@ -7,7 +7,7 @@ whatever actions they are given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.weights import behavior_weight, time_decay
@@ -92,19 +92,36 @@ def _behavior_groups(actions: DataFrame, as_of: str, rate: float) -> DataFrame:
     )
 
 
+# Factors shared by more than this part of all actions are broadcast.
+_COMMON = 1e-4
+
+
+def _join_factors(events: DataFrame, factors: DataFrame, total: Column) -> DataFrame:
+    """Give each action the factors of its customer, behaviour and tag.
+
+    Actions that share their factors with very many others are joined with a
+    broadcast table, so that they stay spread over the tasks that read them.
+    That table has fewer rows than the inverse of ``_COMMON``.
+    """
+    keys = ["customer_id", "type", "category"]
+    common = F.col("behavior_count") > F.lit(_COMMON) * total
+    frequent = F.broadcast(factors.filter(common))
+    return events.join(frequent, keys).unionByName(
+        events.join(frequent.select(*keys), keys, "left_anti").join(factors.filter(~common), keys)
+    )
+
+
 def event_weights(
     actions: DataFrame, as_of: str = AS_OF, rate: float = DECAY_RATE, as_coded: bool = False
 ) -> DataFrame:
     """Per action: the factors of its contribution to a customer's tag weight."""
-    counts = actions.groupBy("customer_id", "type", "category").agg(
-        F.count(F.lit(1)).alias("behavior_count")
-    )
+    counts = actions.groupBy("customer_id", "type", "category").agg(F.count(F.lit(1)).alias("behavior_count"))
     tfidf = tag_tfidf(actions).select("customer_id", "category", "tfidf_ratio")
+    factors = counts.join(tfidf, ["customer_id", "category"])
     t = F.col("type")
+    events = actions.select("action_id", "customer_id", "type", "category", "action_date")
     out = (
-        actions.select("action_id", "customer_id", "type", "category", "action_date")
-        .join(counts, ["customer_id", "type", "category"])
-        .join(tfidf, ["customer_id", "category"])
+        _join_factors(events, factors, actions.select(F.count(F.lit(1))).scalar())
         .withColumn("act_weight_init", behavior_weight(t, as_coded=as_coded))
         .withColumn("time_reduce_ratio", time_decay(t, F.col("action_date"), as_of, rate))
     )

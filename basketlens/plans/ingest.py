@@ -72,7 +72,7 @@ def april_recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = _extract_actions(spark, data_dir, "april_extract_for_tags")
     return publish_recommendations(
         spark, actions, "april_recommend_tags", False, with_ranking="april_group_top_tags"
-    )
+    ).drop("rank")
 
 
 def quarantine_unknown_behaviours(spark: SparkSession, data_dir: str) -> DataFrame:

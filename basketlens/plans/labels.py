@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlens.operators import labels
-from basketlens.plans.common import load_actions, materialized_actions
+from basketlens.operators import customers, labels
+from basketlens.plans.common import load_actions, load_log, materialized_actions
 from basketlens.schema import AS_OF
 from basketlens.session import table_path
 from basketlens.sources.tables import publish
@@ -81,3 +82,16 @@ def category_variety_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.behavior_matrix(load_actions(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each customer's segment for campaigns.
+
+    The rules read only labels that come from the days of each customer."""
+    recent = labels.day_labels(load_actions(spark, data_dir), AS_OF).withColumn("order_again", labels.count_label(F.col("order_total")))
+    return publish(spark, customers.customer_segments(recent), table_path(spark, "customer_segments"))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each customer's attributes."""
+    return customers.customer_history(load_log(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.functions.time import time_parts
-from basketlens.operators import metrics
+from basketlens.operators import customers, metrics
 from basketlens.plans.common import load_actions, load_log
 from basketlens.schema import ORDER, PAGE_VIEW
 
@@ -52,7 +52,7 @@ def conversion_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_orders_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.category_orders_change(load_actions(spark, data_dir, ORDER))
+    return metrics.category_orders_change(load_actions(spark, data_dir, ORDER), _log(spark, data_dir))
 
 
 def activity_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +73,8 @@ def top_ordered_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.monthly_kpi_report(load_actions(spark, data_dir))
+
+
+def customer_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who stayed, left and joined from February to March, per behaviour."""
+    return customers.customer_turnover(_log(spark, data_dir), "2018-02", "2018-03")

@@ -17,16 +17,17 @@ def _tag_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_recommendations(
     spark: SparkSession, actions: DataFrame, name: str, as_coded: bool,
-    with_ranking: str | None = None, output_dir: str | None = None,
+    with_ranking: str | None = None, output_dir: str | None = None, as_of: str = AS_OF,
 ) -> DataFrame:
-    """Publish customer recommendations (and, if named, the gender ranking)."""
+    """Publish customer recommendations with their rank (and, if named, the
+    gender ranking)."""
     needed = tags.tag_actions(actions).select(
         "customer_id", "action_id", "type", "category", "gender", "action_date"
     )
     with materialized_actions(spark, needed, name) as scored:
         if with_ranking:
             publish(spark, tags.group_top_tags(scored), table_path(spark, with_ranking, output_dir))
-        recs = recommend.recommend_tags(scored, AS_OF, as_coded=as_coded)
+        recs = recommend.recommend_tags(scored, as_of, as_coded=as_coded)
         return publish(spark, recs, table_path(spark, name, output_dir))
 
 
@@ -90,11 +91,11 @@ def recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the top ten recommendations per customer and the gender ranking."""
     return publish_recommendations(
         spark, load_actions(spark, data_dir), "recommend_tags", False, with_ranking="group_top_tags"
-    )
+    ).drop("rank")
 
 
 def recommend_tags_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish recommendations with the original script's weights and pair counts."""
     return publish_recommendations(
         spark, load_actions(spark, data_dir), "recommend_tags_as_coded", True
-    )
+    ).drop("rank")

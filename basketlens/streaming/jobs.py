@@ -16,7 +16,7 @@ from basketlens.plans.ingest import LINES_SCHEMA
 from basketlens.schema import LOG_COLUMNS
 from basketlens.session import run_dir
 from basketlens.sources.tables import actions_once
-from basketlens.streaming import csv_extract, figures, ingest, upsert
+from basketlens.streaming import csv_extract, figures, ingest, profile, upsert
 from basketlens.streaming.common import finish
 
 
@@ -78,3 +78,10 @@ def stream_trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     finish(ingest.land_actions(spark, log_path(data_dir), f"{run}/actions", f"{run}/checkpoint"))
     landed = spark.read.parquet(f"{run}/actions").select(*LOG_COLUMNS)
     return labels.trailing_counts(time_parts(landed))
+
+
+def stream_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer profile, kept current while the log arrives."""
+    run = run_dir(spark, "stream-profile")
+    finish(profile.keep_profile(spark, log_path(data_dir), f"{run}/counts", f"{run}/profile", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/profile")
