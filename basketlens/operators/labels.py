@@ -46,9 +46,10 @@ PROFILE_COLUMNS = [
 
 
 def customer_days(actions: DataFrame) -> DataFrame:
-    """Per (customer, date): counts of views, cart adds and orders."""
+    """Per (customer, date): counts of all actions, views, cart adds and orders."""
     t = F.col("type")
     return actions.groupBy("customer_id", "action_date").agg(
+        F.count(F.lit(1)).alias("actions"),
         F.count_if(t == F.lit(PAGE_VIEW)).alias("views"),
         F.count_if(t == F.lit(SAVED_CART)).alias("carts"),
         F.count_if(t == F.lit(SAVED_CART_MISSPELLED)).alias("carts_misspelled"),

@@ -1,101 +1,47 @@
-"""Merge later deliveries into a stored behaviour log.
-
-The stored log is Parquet, partitioned by a hash bucket of ``action_id``.
-Every version of one action lands in the same bucket, so a merge reads only
-the buckets that the updates touch, resolves each action to its current
-version there, and replaces just those buckets with dynamic partition
-overwrite.  Resolution is deterministic, so a rerun with the same updates
-changes nothing.
+"""A stored behaviour log that later deliveries are added to.
+
+A delivery is written into a folder of its own and touches nothing else, so it
+costs what it brings, however large the log is.  Readers resolve each action to
+its current version, in the same shuffle that drops repeated actions from a plain
+log.  Delivering the same rows again replaces their folder and changes nothing,
+and the order of deliveries doesn't matter.  ``compact`` starts a new store from
+the current versions when old ones take too much room.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from basketlens.schema import LOG_COLUMNS, LOG_SCHEMA
 
-BUCKET = "id_bucket"
-STORE_SCHEMA = StructType(LOG_SCHEMA.fields + [StructField(BUCKET, IntegerType(), True)])
+STORE_SCHEMA = StructType([*LOG_SCHEMA.fields, StructField("priority", IntegerType(), True)])
+#: Which delivery wins if two versions landed at the same time: raw extracts
+#: (which have no landing time) give way to the log, and the log to updates.
+EXTRACT, LOG, UPDATE = range(3)
 
 
-def bucket_of(action_id, buckets: int):
-    return F.pmod(F.xxhash64(action_id), F.lit(buckets)).cast("int")
+def add_delivery(rows: DataFrame, store_path: str, name: str, priority: int = UPDATE) -> None:
+    """Add rows of the log's columns as the delivery ``name``."""
+    rows.select(*LOG_COLUMNS, F.lit(priority).alias("priority")).write.mode("overwrite").parquet(f"{store_path}/delivery={name}")
 
 
-def resolve_pooled(log: DataFrame, updates: DataFrame) -> DataFrame:
-    """Current version of every action across the log and the updates.
+def current_versions(rows: DataFrame) -> DataFrame:
+    """One row per action: the one that landed last.
 
-    Reduced with a max over (received_at, source, row) structs per action
-    id rather than a sort, so partial aggregation works map-side.
-    """
-    pooled = log.select(*LOG_COLUMNS, F.lit(0).alias("source_rank")).unionByName(
-        updates.select(*LOG_COLUMNS, F.lit(1).alias("source_rank"))
-    )
+    Reduced with a maximum rather than a sort, so that partial aggregation works
+    before the shuffle."""
     payload = [c for c in LOG_COLUMNS if c not in ("action_id", "received_at")]
-    best = F.max(
-        F.struct(
-            F.col("received_at"), F.col("source_rank"),
-            F.struct(*[F.col(c) for c in payload]).alias("row"),
-        )
-    )
-    return pooled.groupBy("action_id").agg(best.alias("b")).select(
-        *[
-            F.col("action_id") if c == "action_id"
-            else F.col("b.received_at").alias(c) if c == "received_at"
-            else F.col(f"b.row.{c}").alias(c)
-            for c in LOG_COLUMNS
-        ]
-    )
-
-
-def create_store(spark: SparkSession, log: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write ``log`` (one row per action id) as a bucketed stored log."""
-    (
-        log.select(*LOG_COLUMNS).withColumn(BUCKET, bucket_of(F.col("action_id"), buckets))
-        .repartition(buckets, BUCKET)
-        .write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    )
-
-
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
-
-
-def merge_updates(
-    spark: SparkSession,
-    updates: DataFrame,
-    store_path: str,
-    staging_path: str,
-    buckets: int = 64,
-) -> None:
-    """Merge ``updates`` into the stored log at ``store_path`` in place.
-
-    Only the buckets holding an updated action are rewritten.  The merged
-    buckets are complete in ``staging_path`` (a folder that only merges use)
-    before any stored bucket is replaced.  If a merge is stopped while it
-    replaces them, the next call with the same ``staging_path`` finishes that
-    first.  The staged copy is emptied at the end.
-    """
-    if _is_complete(spark, staging_path):
-        _replace_buckets(spark, store_path, staging_path)
-    upd = updates.select(*LOG_COLUMNS).withColumn(BUCKET, bucket_of(F.col("action_id"), buckets))
-    touched = upd.select(BUCKET).distinct()
-    stored = read_store(spark, store_path).join(F.broadcast(touched), BUCKET, "left_semi")
-    merged = resolve_pooled(stored, upd).withColumn(BUCKET, bucket_of(F.col("action_id"), buckets))
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
-    _replace_buckets(spark, store_path, staging_path)
-    spark.createDataFrame([], STORE_SCHEMA).write.mode("overwrite").parquet(staging_path)
+    best = F.max(F.struct("received_at", "priority", F.struct(*payload).alias("row"))).alias("best")
+    return rows.groupBy("action_id").agg(best).select("action_id", "best.received_at", "best.row.*").select(*LOG_COLUMNS)
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet write to ``path`` came to its end."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The log with each action once, in its current version."""
+    return current_versions(spark.read.schema(STORE_SCHEMA).parquet(store_path))
 
 
-def _replace_buckets(spark: SparkSession, store_path: str, staging_path: str) -> None:
-    staged = spark.read.schema(STORE_SCHEMA).parquet(staging_path)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(store_path)
+def compact(spark: SparkSession, store_path: str, new_path: str) -> None:
+    """Start a store at ``new_path`` that holds only current versions."""
+    add_delivery(read_store(spark, store_path), new_path, "compacted", LOG)

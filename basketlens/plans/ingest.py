@@ -12,11 +12,11 @@ from basketlens.operators import merge
 from basketlens.plans.common import load_log, log_path
 from basketlens.plans.labels import publish_profile
 from basketlens.plans.tags import publish_recommendations
-from basketlens.schema import ACTION_COLUMNS, BEHAVIOURS, LOG_COLUMNS, LOG_SCHEMA
-from basketlens.session import run_dir, table_path
+from basketlens.schema import ACTION_COLUMNS, BEHAVIOURS, LOG_SCHEMA
+from basketlens.session import table_path
 from pyspark import StorageLevel
 
-from basketlens.sources.csv_lines import bad_lines, classify_lines, good_actions
+from basketlens.sources.csv_lines import bad_lines, classify_lines, first_lines, good_actions
 from basketlens.sources.tables import actions_once, publish, read_event_log, write_table
 
 LINES_SCHEMA = StructType([
@@ -93,11 +93,26 @@ def export_action_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_event_log(spark, path, LOG_SCHEMA)
 
 
-def upsert_action_updates(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def merge_deliveries(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Store the log, add the later deliveries, and return the current versions."""
+    merge.add_delivery(load_log(spark, data_dir), store, "log", merge.LOG)
+    merge.add_delivery(spark.read.schema(LOG_SCHEMA).parquet(log_path(data_dir, "action_updates")), store, "updates")
+    return merge.read_store(spark, store)
+
+
+def upsert_action_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later deliveries into a stored copy of the log, in place."""
-    store = table_path(spark, "action_log_store")
-    merge.create_store(spark, actions_once(load_log(spark, data_dir)), store, buckets)
-    updates = spark.read.schema(LOG_SCHEMA).parquet(log_path(data_dir, "action_updates"))
-    staging = run_dir(spark, "merge-staging")
-    merge.merge_updates(spark, updates, store, staging + "/batch", buckets)
-    return merge.read_store(spark, store).select(*LOG_COLUMNS)
+    return merge_deliveries(spark, data_dir, table_path(spark, "action_log_store"))
+
+
+def append_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw CSV extract into a stored copy of the log.
+
+    Bad lines go to quarantine.  Actions that the log has already stay as they
+    are; of several lines for one action, the first counts.  Loading the same
+    lines again replaces their delivery and changes nothing."""
+    store = table_path(spark, "extended_action_log")
+    merge.add_delivery(load_log(spark, data_dir), store, "log", merge.LOG)
+    good = ingest_lines(spark, read_lines(spark, data_dir), "appended_csv_extract")
+    merge.add_delivery(first_lines(good).withColumn("received_at", F.lit(None).cast("timestamp_ntz")), store, "csv_extract", merge.EXTRACT)
+    return merge.read_store(spark, store)

@@ -134,3 +134,10 @@ def bad_lines(lines: DataFrame, classified: bool = False) -> DataFrame:
         verdicts.filter(F.col("status") == F.lit("bad"))
         .select("file_name", "line_number", "line")
     )
+
+
+def first_lines(actions: DataFrame) -> DataFrame:
+    """Of the good lines for one action, the first by file name and number."""
+    rest = [c for c in ACTION_COLUMNS if c != "action_id"]
+    first = F.min(F.struct("file_name", "line_number", F.struct(*rest).alias("row"))).alias("first")
+    return actions.groupBy("action_id").agg(first).select("action_id", "first.row.*").select(*ACTION_COLUMNS)

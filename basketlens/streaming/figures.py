@@ -36,8 +36,6 @@ def keep_distinct_keys(
     prefer_disk_state(spark)
     stream = time_parts(read_stream(spark, source, LOG_SCHEMA, max_files))
     keyed = stream.select(*keys).dropDuplicates(keys)
-    if partition_by:
-        keyed = keyed.repartition(*partition_by)
     writer = (
         keyed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

@@ -25,8 +25,9 @@ def land_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     )
     landed = read_if_present(spark, table)
     if landed is not None:
-        dates = rows.select("action_date").distinct()
-        seen = landed.select("action_id", "action_date").join(dates, "action_date", "left_semi")
+        # the batch's dates as literals, so that only their folders are listed and read
+        dates = [row.action_date for row in rows.select("action_date").distinct().collect()]
+        seen = landed.select("action_id", "action_date").filter(F.col("action_date").isin(dates))
         rows = rows.join(seen, ["action_id", "action_date"], "left_anti")
     # Rebalance on the date: adaptive execution merges small dates into one
     # file and splits a large date over several tasks.

@@ -15,7 +15,6 @@ from basketlens.plans.common import load_log, log_path
 from basketlens.plans.ingest import LINES_SCHEMA
 from basketlens.schema import LOG_COLUMNS
 from basketlens.session import run_dir
-from basketlens.sources.tables import actions_once
 from basketlens.streaming import csv_extract, figures, ingest, profile, upsert
 from basketlens.streaming.common import finish
 
@@ -27,13 +26,12 @@ def stream_ingest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/actions").select(*LOG_COLUMNS)
 
 
-def stream_upsert_updates(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def stream_upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the update deliveries to a stored copy of the log as a stream."""
     run = run_dir(spark, "stream-upsert")
     store = f"{run}/store"
-    merge.create_store(spark, actions_once(load_log(spark, data_dir)), store, buckets)
-    finish(upsert.merge_stream(spark, log_path(data_dir, "action_updates"), store,
-                               f"{run}/work", f"{run}/checkpoint", buckets))
+    merge.add_delivery(load_log(spark, data_dir), store, "log", merge.LOG)
+    finish(upsert.merge_stream(spark, log_path(data_dir, "action_updates"), store, f"{run}/checkpoint"))
     return merge.read_store(spark, store).select(
         "action_id", "customer_id", "action_time", "type", "category", "shop_score", "received_at"
     )

@@ -14,22 +14,19 @@ def merge_stream(
     spark: SparkSession,
     updates_source: str,
     store: str,
-    work: str,
     checkpoint: str,
-    buckets: int = 16,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Start a stream that merges each batch of updates into ``store``.
+    """Start a stream that adds each batch of updates to ``store``.
 
-    The merge keeps the latest ``received_at`` per action (an update winning
-    a tie with the log), which is associative and commutative, so the final
-    table does not depend on how updates are cut into batches.  A replayed
-    batch re-merges the same rows and changes nothing.
+    The stored log keeps the latest version of each action, whatever the order
+    of deliveries, so the result doesn't depend on how updates are cut into
+    batches.  A batch repeated after a failure replaces its own delivery.
     """
     stream = read_stream(spark, updates_source, LOG_SCHEMA, max_files)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_updates(spark, batch, store, f"{work}/staging-{batch_id}", buckets)
+        merge.add_delivery(batch, store, f"updates-{batch_id}")
 
     return (
         stream.writeStream.foreachBatch(each_batch)

@@ -11,6 +11,7 @@ MODULES = [
     "basketlens.plans.explore",
     "basketlens.plans.ingest",
     "basketlens.plans.approx",
+    "basketlens.plans.campaign",
     "basketlens.streaming.jobs",
 ]
 
