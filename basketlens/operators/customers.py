@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.operators.filters import filter_period
 from basketlens.schema import BEHAVIOURS, NEVER_PURCHASED, NO
 
 #: Attributes of a customer that can change.
@@ -47,7 +48,7 @@ def customer_turnover(log: DataFrame, before: str, after: str) -> DataFrame:
         F.bool_or(of_kind & (F.col("action_month") == month)).alias(f"{side}{place}")
         for place, of_kind in enumerate(kinds.values()) for side, month in months.items()
     ]
-    customers = log.filter(F.col("action_month").isin(before, after)).groupBy("customer_id").agg(*active)
+    customers = filter_period(log, [before, after]).groupBy("customer_id").agg(*active)
     counts = customers.agg(*[
         F.count_if(condition).alias(f"{name}{place}")
         for place in range(len(kinds))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.filters import SUBJECT_COLUMNS
+from basketlens.operators.filters import normalize_columns
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -52,12 +52,12 @@ def describe_column(df: DataFrame, column: str) -> DataFrame:
 
 def user_dimension(log: DataFrame) -> DataFrame:
     """Distinct customer attribute tuples."""
-    return log.select(*SUBJECT_COLUMNS["user"]).distinct()
+    return normalize_columns(log, keep="user").distinct()
 
 
 def shop_dimension(log: DataFrame, min_score: float = 0.0) -> DataFrame:
     """Distinct shop attribute tuples with a score above ``min_score``."""
-    return log.filter(F.col("shop_score") > F.lit(min_score)).select(*SUBJECT_COLUMNS["shop"]).distinct()
+    return normalize_columns(log.filter(F.col("shop_score") > F.lit(min_score)), keep="shop").distinct()
 
 
 def value_distribution(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -84,6 +84,23 @@ def group_mean(df: DataFrame, key: str, value: str, name: str | None = None) ->
     return means.withColumn("rank", rank.cast("int"))
 
 
+#: Parts of a group that are numbered by tasks of their own.
+_PARTS = 64
+
+
+def _numbered(rows: DataFrame, key: str) -> DataFrame:
+    """Number the rows of each group from 1 (``_place``) and add their count
+    (``_n``).  Each part of a group is numbered by itself and then moved up by
+    the sizes of the parts before it, so that no task takes a whole group."""
+    parted = rows.withColumn("_part", F.pmod("_row", F.lit(_PARTS)))
+    group = Window.partitionBy(key)
+    sizes = parted.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(group.orderBy("_part")) - F.col("_size")
+    sizes = sizes.select(key, "_part", before.alias("_before"), F.sum("_size").over(group).alias("_n"))
+    place = F.row_number().over(Window.partitionBy(key, "_part").orderBy("_row", "_v"))
+    return parted.withColumn("_place", place).join(sizes, [key, "_part"]).withColumn("_place", F.col("_place") + F.col("_before"))
+
+
 def group_mean_ci(
     df: DataFrame,
     key: str,
@@ -97,20 +114,16 @@ def group_mean_ci(
 
     Every group of n rows is resampled ``n_boot`` times by n draws with
     replacement.  Each row makes one draw per resample: a hash of (seed, row,
-    resample) names the row drawn.  Rows of a group are numbered in the order
-    of their hashes, so the result doesn't depend on how they are stored.
+    resample) names the row drawn.  Rows of a group are numbered by their
+    hashes, so the result doesn't depend on how they are stored.
     """
     row = F.xxhash64(*[F.col(c) for c in id_cols])
-    in_group = Window.partitionBy(key)
-    numbered = df.select(
-        key, F.col(value).alias("_v"), row.alias("_row"),
-        F.row_number().over(in_group.orderBy(row, value)).alias("_place"), F.count(F.lit(1)).over(in_group).alias("_n"),
-    )
+    numbered = _numbered(df.select(key, F.col(value).alias("_v"), row.alias("_row")), key)
     draws = numbered.select(key, "_row", "_place", "_n", F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("_rep"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "_row", "_place", "_rep"), F.col("_n")) + 1
     means = (
         draws.select(key, "_rep", drawn.alias("_place"))
-        .join(numbered.select(key, F.col("_place").cast("bigint"), "_v"), [key, "_place"])
+        .join(numbered.select(key, "_place", "_v"), [key, "_place"])
         .groupBy(key, "_rep").agg(F.avg("_v").alias("_m"))
     )
     lo, hi = (1.0 - level) / 2.0, 1.0 - (1.0 - level) / 2.0

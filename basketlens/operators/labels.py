@@ -62,9 +62,9 @@ def _nonzero(c: Column) -> Column:
 
 
 def day_labels(actions: DataFrame, as_of: str = AS_OF, windows: tuple[int, ...] = TRAILING_WINDOWS,
-               as_coded: bool = False) -> DataFrame:
+               as_coded: bool = False, latest: Column | None = None) -> DataFrame:
     """Labels computed from the days of each customer."""
-    return labels_of_days(customer_days(actions), as_of, windows, as_coded)
+    return labels_of_days(customer_days(actions), as_of, windows, as_coded, latest)
 
 
 def labels_of_days(
@@ -72,13 +72,15 @@ def labels_of_days(
     as_of: str = AS_OF,
     windows: tuple[int, ...] = TRAILING_WINDOWS,
     as_coded: bool = False,
+    latest: Column | None = None,
 ) -> DataFrame:
     """Labels computed from the customer-day grain, one row per customer.
 
     Trailing windows end on the latest date of the whole input, of any
-    behaviour; recency counts days to ``as_of``.
+    behaviour; recency counts days to ``as_of``.  Give ``latest`` if that date
+    can be had more cheaply, as from a log that still holds copies.
     """
-    latest = latest_date(days)
+    latest = latest_date(days) if latest is None else latest
     date = F.col("action_date")
     ordered = F.col("orders") > 0
     # Previous distinct order date, for the gap between order dates.
@@ -116,17 +118,17 @@ def labels_of_days(
     return days.groupBy("customer_id").agg(*aggs)
 
 
-def trailing_counts(actions: DataFrame, windows=TRAILING_WINDOWS) -> DataFrame:
+def trailing_counts(actions: DataFrame, windows=TRAILING_WINDOWS, latest: Column | None = None) -> DataFrame:
     """Orders and cart adds per customer in the trailing windows; null for 0."""
     cols = []
     for n in windows:
         cols += [f"count_{n}_order", f"count_{n}_savedcart"]
-    return day_labels(actions, windows=windows).select("customer_id", *cols)
+    return day_labels(actions, windows=windows, latest=latest).select("customer_id", *cols)
 
 
-def active_days(actions: DataFrame, windows=TRAILING_WINDOWS) -> DataFrame:
+def active_days(actions: DataFrame, windows=TRAILING_WINDOWS, latest: Column | None = None) -> DataFrame:
     """Distinct active dates per customer in the trailing windows; null for 0."""
-    return day_labels(actions, windows=windows).select(
+    return day_labels(actions, windows=windows, latest=latest).select(
         "customer_id", *[f"count_{n}_active" for n in windows]
     )
 

@@ -21,7 +21,11 @@ def tag_cooccurrence(actions: DataFrame, as_coded: bool = False) -> DataFrame:
     ``counts_common`` counts shared customers; as coded it is the sum over
     customers of the product of their action counts in the two tags.
     """
-    counts = actions.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("n"))
+    return pair_totals(actions.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("n")), as_coded)
+
+
+def pair_totals(counts: DataFrame, as_coded: bool = False) -> DataFrame:
+    """Co-occurrence from the number of actions ``n`` per customer and tag."""
     x = counts.select("customer_id", F.col("category").alias("category_x"), F.col("n").alias("n_x"))
     y = counts.select("customer_id", F.col("category").alias("category_y"), F.col("n").alias("n_y"))
     common = F.sum(F.col("n_x") * F.col("n_y")) if as_coded else F.count(F.lit(1))

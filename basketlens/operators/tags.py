@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.weights import behavior_weight, time_decay
+from basketlens.operators.filters import exclude_unknown
 from basketlens.schema import AS_OF, DECAY_RATE, TOP_K
-from basketlens.sources.tables import not_unknown_gender
 
 
 def tag_actions(actions: DataFrame) -> DataFrame:
     """Actions that take part in tag scoring: gender ``'U'`` excluded."""
-    return not_unknown_gender(actions)
+    return exclude_unknown(actions)
 
 
 def _entity_tag_counts(actions: DataFrame, entity: str) -> DataFrame:

@@ -8,6 +8,7 @@ from basketlens.functions.time import time_parts
 from basketlens.operators import approx
 from basketlens.operators.tags import tag_actions
 from basketlens.plans.common import load_actions, load_log
+from basketlens.schema import PAGE_VIEW
 
 
 def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,4 +27,4 @@ def approx_daily_users_by_behavior(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_top_viewed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_top_values(load_actions(spark, data_dir), "category", name="views_estimate")
+    return approx.approx_top_values(load_actions(spark, data_dir, PAGE_VIEW), "category", name="views_estimate")

@@ -45,9 +45,7 @@ def fans_by_shop_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.group_mean(shops, "shop_category", "fans_number", "mean_fans")
 
 
-#: With a handful of shops the interval's ends sit on jumps of few possible
-#: means, which a thousand resamples place too roughly.
-RESAMPLES = 10_000
+RESAMPLES = 1000
 
 
 def fans_by_shop_category_ci(spark: SparkSession, data_dir: str) -> DataFrame:

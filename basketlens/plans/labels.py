@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.time import time_parts
 from basketlens.operators import customers, labels
+from basketlens.operators.filters import latest_date
 from basketlens.plans.common import load_actions, load_log, materialized_actions
 from basketlens.schema import AS_OF
 from basketlens.session import table_path
@@ -40,12 +42,17 @@ def favorite_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.favorite_category(load_actions(spark, data_dir))
 
 
+def _latest(spark: SparkSession, data_dir: str) -> Column:
+    """The log's latest date, which copies of actions don't change."""
+    return latest_date(time_parts(load_log(spark, data_dir)))
+
+
 def trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.trailing_counts(load_actions(spark, data_dir))
+    return labels.trailing_counts(load_actions(spark, data_dir), latest=_latest(spark, data_dir))
 
 
 def active_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.active_days(load_actions(spark, data_dir))
+    return labels.active_days(load_actions(spark, data_dir), latest=_latest(spark, data_dir))
 
 
 def recency_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +95,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each customer's segment for campaigns.
 
     The rules read only labels that come from the days of each customer."""
-    recent = labels.day_labels(load_actions(spark, data_dir), AS_OF).withColumn("order_again", labels.count_label(F.col("order_total")))
+    recent = labels.day_labels(load_actions(spark, data_dir), AS_OF, latest=_latest(spark, data_dir)).withColumn("order_again", labels.count_label(F.col("order_total")))
     return publish(spark, customers.customer_segments(recent), table_path(spark, "customer_segments"))
 
 

@@ -82,7 +82,7 @@ def write_table(
 def publish(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored table."""
     write_table(df, path, "parquet", partition_by)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def actions_once(log: DataFrame) -> DataFrame:
@@ -92,8 +92,3 @@ def actions_once(log: DataFrame) -> DataFrame:
     one customer holds a large share of the log.
     """
     return log.dropDuplicates(["action_id"])
-
-
-def not_unknown_gender(log: DataFrame, column: str = "gender", value: str = "U") -> DataFrame:
-    """Drop one sentinel value but keep nulls."""
-    return log.filter(~F.col(column).eqNullSafe(F.lit(value)))

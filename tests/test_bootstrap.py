@@ -3,6 +3,7 @@ approximated here by a large number of resamples in NumPy."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.operators import explore
 from basketlens.plans.explore import SHOP_COLUMNS, fans_by_shop_category_ci
@@ -24,11 +25,11 @@ def test_interval_within_tolerance(spark, data_root, folder):
         if len(x) == 1:
             assert r.lower == r.upper == r.mean_fans
             continue
-        draws = rng.choice(x, size=(100_000, len(x)), replace=True).mean(axis=1)
-        lo, hi = np.percentile(draws, [2.5, 97.5])
-        se = x.std(ddof=1) / np.sqrt(len(x))
-        assert abs(r.lower - lo) <= 0.35 * se, (cat, len(x))
-        assert abs(r.upper - hi) <= 0.35 * se, (cat, len(x))
+        # the p-th percentile is the smallest mean with p % at or below it
+        draws = np.sort(rng.choice(x, size=(200_000, len(x)), replace=True).mean(axis=1))
+        least, most, low, high = draws[np.ceil(np.array([0.01, 0.05, 0.95, 0.99]) * len(draws)).astype(int) - 1]
+        assert least - 1e-6 <= r.lower <= most + 1e-6, (cat, len(x))
+        assert low - 1e-6 <= r.upper <= high + 1e-6, (cat, len(x))
 
 
 def test_repeatable(spark):
@@ -43,3 +44,11 @@ def test_columns(spark, data_root):
     df = fans_by_shop_category_ci(spark, f"{data_root}/sf0.001")
     assert df.columns == ["shop_category", "n", "mean_fans", "lower", "upper"]
     assert SHOP_COLUMNS[0] == "shop_id"
+
+
+def test_groups_are_numbered_in_parts(spark):
+    """Numbers run from 1 to the size of the group, each once."""
+    rows = spark.range(5000).select(F.when(F.col("id") < 4900, "big").otherwise("small").alias("k"), F.xxhash64("id").alias("_row"), F.lit(1.0).alias("_v"))
+    found = explore._numbered(rows, "k").groupBy("k").agg(F.sort_array(F.collect_list("_place")).alias("places"), F.max("_n").alias("n")).collect()
+    assert {r.k: r.n for r in found} == {"big": 4900, "small": 100}
+    assert all(r.places == list(range(1, r.n + 1)) for r in found)

@@ -2,6 +2,7 @@
 are idempotent."""
 
 import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -40,27 +41,30 @@ def test_merge_keeps_latest_and_update_wins_ties(spark, scratch):
         [_row(1, "new", t1), _row(1, "stale", t0), _row(2, "update", t1), _row(4, "added", t1)], LOG_SCHEMA
     )
     store = f"{scratch}/store"
-    merge.create_store(spark, log, store, 4)
-    merge.merge_updates(spark, updates, store, f"{scratch}/stage1", 4)
+    merge.add_delivery(log, store, "log", merge.LOG)
+    merge.add_delivery(updates, store, "updates")
     first = {r.action_id: r.brand for r in merge.read_store(spark, store).collect()}
     assert first == {1: "new", 2: "update", 3: "keep", 4: "added"}
-    merge.merge_updates(spark, updates, store, f"{scratch}/stage2", 4)
+    merge.add_delivery(updates, store, "updates")
     again = merge.read_store(spark, store).select(*LOG_COLUMNS)
     assert again.count() == 4
     assert {r.action_id: r.brand for r in again.collect()} == first
+    merge.compact(spark, store, f"{scratch}/compact")
+    assert diff(rows_of_spark(merge.read_store(spark, f"{scratch}/compact")), rows_of_spark(again)) == []
+    assert spark.read.parquet(f"{scratch}/compact").count() == 4
 
 
-def test_merge_finishes_one_that_was_stopped(spark, scratch):
-    """The stop is made up: merged buckets are staged, a stored one is gone."""
+def test_delivery_leaves_the_stored_log_alone(spark, scratch):
+    """A small delivery reads nothing of the log and writes only its own rows."""
     early, late = datetime.datetime(2018, 4, 1), datetime.datetime(2018, 4, 2)
-    store, staging = f"{scratch}/store", f"{scratch}/staging"
-    merge.create_store(spark, spark.createDataFrame([_row(n, "old", early) for n in range(40)], LOG_SCHEMA), store, 4)
-    merge.read_store(spark, store).write.partitionBy(merge.BUCKET).parquet(staging)
-    merge.read_store(spark, staging).filter(F.col(merge.BUCKET) != 1).write.mode("overwrite").partitionBy(merge.BUCKET).parquet(store)
-    merge.merge_updates(spark, spark.createDataFrame([_row(1, "new", late)], LOG_SCHEMA), store, staging, 4)
-    found = {r.action_id: r.brand for r in merge.read_store(spark, store).collect()}
-    assert found == {n: "new" if n == 1 else "old" for n in range(40)}
-    assert merge.read_store(spark, staging).count() == 0
+    store = f"{scratch}/store"
+    merge.add_delivery(spark.createDataFrame([_row(n, "old", early) for n in range(40)], LOG_SCHEMA), store, "log", merge.LOG)
+    before = {path: path.stat().st_mtime_ns for path in Path(store).rglob("*.parquet")}
+    merge.add_delivery(spark.createDataFrame([_row(1, "new", late)], LOG_SCHEMA), store, "small")
+    after = {path: path.stat().st_mtime_ns for path in Path(store).rglob("*.parquet")}
+    assert before.items() <= after.items()
+    assert all("delivery=small" in str(path) for path in after.keys() - before.keys())
+    assert {r.action_id: r.brand for r in merge.read_store(spark, store).collect()} == {n: "new" if n == 1 else "old" for n in range(40)}
 
 
 def test_levels_written_as_floats(spark, scratch):

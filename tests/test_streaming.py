@@ -15,7 +15,7 @@ from basketlens.plans.ingest import LINES_SCHEMA
 from basketlens.schema import LOG_COLUMNS
 from basketlens.sources.csv_lines import bad_lines, good_actions
 from basketlens.sources.tables import actions_once
-from basketlens.streaming import csv_extract, figures, ingest, upsert
+from basketlens.streaming import csv_extract, figures, ingest, profile, upsert
 from basketlens.streaming.common import finish
 from compare import diff, rows_of_spark
 
@@ -94,10 +94,39 @@ def test_upsert_stream_matches_batch_merge(spark, data_root, scratch, parts, see
     folder = f"{scratch}/updates"
     split_table(updates_src, folder, parts, seed)
     store = f"{scratch}/store"
-    merge.create_store(spark, actions_once(log), store, 8)
-    finish(upsert.merge_stream(spark, folder, store, f"{scratch}/work", f"{scratch}/ck", 8, max_files=1))
-    expected = merge.resolve_pooled(log, spark.read.parquet(updates_src))
-    _same(merge.read_store(spark, store).select(*LOG_COLUMNS), expected)
+    merge.add_delivery(log, store, "log", merge.LOG)
+    finish(upsert.merge_stream(spark, folder, store, f"{scratch}/ck", max_files=1))
+    both = f"{scratch}/both"
+    merge.add_delivery(log, both, "log", merge.LOG)
+    merge.add_delivery(spark.read.parquet(updates_src), both, "updates")
+    _same(merge.read_store(spark, store), merge.read_store(spark, both))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_profile_stream_after_a_restart(spark, data_root, scratch, seed):
+    """Any order of files, with a stop after the first of them, gives the profile
+    of the whole log."""
+    src = f"{data_root}/odd/action_log.parquet"
+    paths = split_table(src, f"{scratch}/staged", 3, seed)
+    live, where = f"{scratch}/live", [f"{scratch}/{name}" for name in ("counts", "profile", "ck")]
+    os.makedirs(live)
+    os.link(paths[0], f"{live}/0.parquet")
+    finish(profile.keep_profile(spark, live, *where))
+    first = spark.read.parquet(where[1]).count()
+    for place, path in enumerate(paths[1:]):
+        os.link(path, f"{live}/{place + 1}.parquet")
+    finish(profile.keep_profile(spark, live, *where, max_files=1))
+    whole = labels.user_profile(time_parts(actions_once(spark.read.parquet(src))))
+    assert 0 < first <= whole.count()
+    _same(spark.read.parquet(where[1]), whole)
+
+
+def test_repeated_batch_replaces_its_counts(spark, data_root, scratch):
+    actions = time_parts(actions_once(spark.read.parquet(f"{data_root}/sf0.001/action_log.parquet")))
+    parts = actions.filter("action_id % 2 = 0"), actions.filter("action_id % 2 = 1")
+    for batch in (0, 1, 1):
+        profile.add_batch(spark, parts[batch], batch, f"{scratch}/counts", f"{scratch}/profile", "2018-05-01")
+    _same(spark.read.parquet(f"{scratch}/profile"), labels.user_profile(actions))
 
 
 def test_csv_stream_matches_batch(spark, data_root, scratch):
