@@ -8,7 +8,6 @@ spans; the language of most words is the document's.
 
 from __future__ import annotations
 
-import re
 import zlib
 from bisect import bisect_right
 from collections import Counter
@@ -17,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ SCRIPTS = (
 )
 _STARTS = [start for start, _ in SCRIPTS]
 _NAMES = sorted({name for _, name in SCRIPTS})
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 #: Hashed letter triples that are told apart.
 TRIPLES = 1 << 16
 #: Labelled documents that the scores are learnt from.

@@ -21,7 +21,7 @@ HINTS = "licen[sc]|copyright|permission|redistribut|warrant|public[^\\p{L}]+doma
 SENTENCE_END = r"(?!;\s+\W*version\s+\d)[.;:!?]+\s+"
 _SPDX_NAME = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*[A-Za-z0-9+]\)*"
 #: Names of licences, joined by AND and OR; WITH names an exception to one.
-SPDX_LINE = rf"(?i:SPDX-License-Identifier):[ \t]*({_SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_NAME})*)"
+SPDX_LINE = rf"(?i:SPDX-License-Identifier):[ \t]*({_SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_NAME})*+)"
 _SPDX_MARK = "spdx-license-identifier="
 #: Known sentences: their name and the words that tell them, in lower case.
 SENTENCES = {
@@ -59,6 +59,21 @@ SENTENCES = {
     "agpl-3-published": "gnu affero general public license version 3 as published by the free software foundation",
     "lgpl-2-1": "licensed under the gnu lesser general public license version 2 1",
     "mpl-2": "subject to the terms of the mozilla public license",
+    "mit-title": "the mit license mit",
+    "mit-terms": "licensed under the terms of the mit license",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications",
+    "boost-1": "distributed under the boost software license version 1 0",
+    "epl-2": "under the terms of the eclipse public license 2 0",
+    "epl-2-version": "under the terms of the eclipse public license v 2 0",
+    "artistic-2": "under the terms of the artistic license 2 0",
+    "artistic-2-version": "under the artistic license version 2 0",
+    "cc-attribution": "creative commons attribution 4 0 international",
+    "cc-attribution-sa": "creative commons attribution sharealike 4 0 international",
+    "cc-attribution-nd": "creative commons attribution noderivatives 4 0 international",
+    "cc-attribution-nc": "creative commons attribution noncommercial 4 0 international",
+    "cc-attribution-nc-sa": "creative commons attribution noncommercial sharealike 4 0 international",
+    "cc-attribution-nc-nd": "creative commons attribution noncommercial noderivatives 4 0 international",
+    "cc-zero": "cc0 1 0 universal",
     "cc-by-nc-4": "licensed under cc by nc 4 0",
     "cc-by-sa-4": "licensed under cc by sa 4 0",
     "cc-by-4": "licensed under cc by 4 0",
@@ -74,7 +89,22 @@ RULES = (
     ("MIT", ("mit-grant",)),
     ("MIT", ("mit-name",)),
     ("MIT", ("mit-under",)),
+    ("MIT", ("mit-title",)),
+    ("MIT", ("mit-terms",)),
     ("ISC", ("isc-grant",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("boost-1",)),
+    ("EPL-2.0", ("epl-2",)),
+    ("EPL-2.0", ("epl-2-version",)),
+    ("Artistic-2.0", ("artistic-2",)),
+    ("Artistic-2.0", ("artistic-2-version",)),
+    ("CC-BY-4.0", ("cc-attribution",)),
+    ("CC-BY-SA-4.0", ("cc-attribution-sa",)),
+    ("CC-BY-ND-4.0", ("cc-attribution-nd",)),
+    ("CC-BY-NC-4.0", ("cc-attribution-nc",)),
+    ("CC-BY-NC-SA-4.0", ("cc-attribution-nc-sa",)),
+    ("CC-BY-NC-ND-4.0", ("cc-attribution-nc-nd",)),
+    ("CC0-1.0", ("cc-zero",)),
     ("GPL-3.0-or-later", ("gpl-terms", "gpl-3-later")),
     ("GPL-2.0-or-later", ("gpl-terms", "gpl-2-later")),
     ("LGPL-3.0-or-later", ("lgpl-terms", "gpl-3-later")),

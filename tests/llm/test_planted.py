@@ -133,6 +133,15 @@ LATER = " of the License, or\n * (at your option) any later version."
         ("// SPDX-License-Identifier: MIT\n#include <a.h>", ["MIT"]),
         ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */ int a;", ["GPL-2.0", "BSD-3-Clause"]),
         ("# SPDX-License-Identifier: Zlib AND lgpl-2.1+\n", ["Zlib", "LGPL-2.1-or-later"]),
+        ("// SPDX-License-Identifier: MIT" + " OR MIT" * 20_000, ["MIT"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("licensed under a\nCreative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", ["CC-BY-NC-SA-4.0"]),
+        ("This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is available at", ["EPL-2.0"]),
+        ("// Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+        ("The MIT License (MIT)\n", ["MIT"]),
+        ("It is licensed under the terms of the MIT license.", ["MIT"]),
+        ("Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it", ["Zlib"]),
+        ("You may copy it under the terms of the Artistic License 2.0.", ["Artistic-2.0"]),
     ],
 )
 def test_licence_notices(spark, text, licences):
