@@ -34,15 +34,17 @@ def _with_key(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a language that the labelled ones teach; texts without
-    a letter, null and empty ones among them, go.  If no document is labelled,
-    all others stay."""
+    """Documents with a language that the labelled ones teach, which also becomes
+    the ``lang`` of those without a label; texts without a letter, null and empty
+    ones among them, go.  If no document is labelled, all others stay."""
     lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
     if lettered.filter("lang is not null").isEmpty():
         return lettered
     keyed = _keyed(docs)
-    found = language.detect_languages(keyed, keyed)
-    return _with_key(docs, found.filter(F.col("lang_pred") != language.UNKNOWN), "left_semi")
+    found = language.detect_languages(keyed, keyed).filter(F.col("lang_pred") != language.UNKNOWN)
+    found = found.select(F.col("doc_id").alias("_decided_key"), F.col("lang_pred").alias("_found")).dropDuplicates(["_decided_key"])
+    labelled = docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["_decided_key"])
+    return labelled.select(*[F.coalesce(docs["lang"], found["_found"]).alias(name) if name == "lang" else docs[name] for name in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,7 +54,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     text = F.sha2(exact_dedup.one_space(docs["text"]), 256)
     stay = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]) & (text == kept["_kept_text"]), "left_semi")
     # what still agrees in id and text is one row delivered twice
-    return stay.withColumn("_text", F.xxhash64(exact_dedup.one_space(F.col("text")))).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    added = "_text" + max(docs.columns, key=len)  # no column's name is as long
+    return stay.withColumn(added, F.xxhash64(exact_dedup.one_space(F.col("text")))).dropDuplicates(["doc_id", added]).drop(added)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
