@@ -77,7 +77,7 @@ def tag_neighbours(similarity: DataFrame, k: int = TOP_K) -> DataFrame:
 
 RECOMMEND_COLUMNS = [
     "customer_id", "act_weight", "counts_common", "category_x", "counts_category_x",
-    "category_y", "counts_category_y", "power", "recommend",
+    "category_y", "counts_category_y", "power", "recommend", "rank",
 ]
 
 
@@ -151,7 +151,7 @@ def top_recommendations(candidates: DataFrame, k: int = TOP_K) -> DataFrame:
     return (
         candidates.withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)
-        .select(*RECOMMEND_COLUMNS, "rank")
+        .select(*RECOMMEND_COLUMNS)
     )
 
 

@@ -36,9 +36,9 @@ def test_no_cartesian_or_row_udf(spark, data_root, name):
         assert bad not in plan, bad
 
 
-def test_only_the_pair_counts_use_python(spark, data_root):
+def test_recommendations_use_no_python(spark, data_root):
     plan = _plan(_jobs(spark, f"{data_root}/sf0.001")["recommend_tags"])
-    assert plan.count("MapInArrow") <= 2
+    assert "MapInArrow" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):
