@@ -205,3 +205,22 @@ def monthly_kpi_report(actions: DataFrame) -> DataFrame:
         .select("action_month", "users", "views", "orders", "buyers", "order_rate",
                 F.col("change_ratio").alias("users_change_ratio"), "rate_change")
     )
+
+
+def daily_figures(log: DataFrame) -> DataFrame:
+    """Actions and distinct customers per date and behaviour, as spelled."""
+    keys = [F.to_date("action_time").alias("action_date"), "type"]
+    return log.groupBy(*keys).agg(F.count("*").alias("actions"), F.count_distinct("customer_id").alias("users"))
+
+
+def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Daily figures that differ between two tables of them; a missing one is 0."""
+    names = ["actions", "users"]
+    sides = {"before": before, "after": after}
+    rows = [
+        table.select("action_date", "type", *[(F.col(name) if side == own else F.lit(0)).cast("long").alias(f"{name}_{side}") for name in names for side in sides])
+        for own, table in sides.items()
+    ]
+    columns = [f"{name}_{side}" for name in names for side in sides]
+    both = rows[0].unionByName(rows[1]).groupBy("action_date", "type").agg(*[F.sum(column).alias(column) for column in columns])
+    return both.filter("actions_before <> actions_after or users_before <> users_after")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.time import time_parts
-from basketlens.operators import customers, labels, metrics, predict, recommend, tags
-from basketlens.plans.common import load_actions
+from basketlens.operators import customers, labels, metrics, predict, products, recommend, tags
+from basketlens.operators.filters import filter_behavior
+from basketlens.plans.common import load_actions, load_log
 from basketlens.plans.ingest import merge_deliveries
 from basketlens.plans.tags import publish_recommendations
-from basketlens.schema import AS_OF, ORDER, TOP_K
+from basketlens.schema import AS_OF, ORDER, PAGE_VIEW, SAVED_CART, TOP_K
 from basketlens.session import table_path
 from basketlens.sources.tables import publish
 
@@ -73,3 +74,25 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [F.struct(F.lit(k).alias("k"), "customers", F.col(f"hit{k}").alias("hits"), F.col(f"popular_hit{k}").alias("popular_hits")) for k in sizes]
     rate = {name: F.try_divide(F.col(hits).cast("double"), "customers") for name, hits in (("hit_rate", "hits"), ("popular_hit_rate", "popular_hits"))}
     return counts.select(F.inline(F.array(*rows))).withColumns(rate).select("k", "customers", "hits", "hit_rate", "popular_hits", "popular_hit_rate")
+
+
+def order_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views and cart adds that led to each order."""
+    return products.order_journeys(load_actions(spark, data_dir, [PAGE_VIEW, SAVED_CART, ORDER]))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of categories that the same customers order."""
+    return products.bought_together(load_log(spark, data_dir))
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ten products that each customer is likeliest to order after
+    March, and tell which of them the customer did order."""
+    since = F.lit(CUTOFF).cast("timestamp_ntz")
+    offers = products.recommend_products(load_actions(spark, data_dir).filter(F.col("action_time") < since))
+    ordered = filter_behavior(load_log(spark, data_dir), ORDER).filter(F.col("action_time") >= since)
+    ordered = ordered.select("customer_id", "product_id", F.lit(True).alias("hit")).distinct()
+    tested = offers.join(ordered, ["customer_id", "product_id"], "left")
+    columns = ["customer_id", "rank", "product_id", "score", F.coalesce("hit", F.lit(False)).alias("hit")]
+    return publish(spark, tested.select(*columns), table_path(spark, "recommend_products"))

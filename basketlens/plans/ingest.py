@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from basketlens.functions.time import time_parts
-from basketlens.operators import merge
+from basketlens.operators import merge, metrics
 from basketlens.plans.common import load_log, log_path
 from basketlens.plans.labels import publish_profile
 from basketlens.plans.tags import publish_recommendations
@@ -116,3 +116,17 @@ def append_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     good = ingest_lines(spark, read_lines(spark, data_dir), "appended_csv_extract")
     merge.add_delivery(first_lines(good).withColumn("received_at", F.lit(None).cast("timestamp_ntz")), store, "csv_extract", merge.EXTRACT)
     return merge.read_store(spark, store)
+
+
+def restate_daily_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the published daily figures after later deliveries.
+
+    Publishes the figures of the log, merges the deliveries, lists every figure
+    that they change in ``daily_figures_changes``, and then replaces the figures."""
+    figures = table_path(spark, "daily_figures")
+    before = publish(spark, metrics.daily_figures(actions_once(load_log(spark, data_dir))), figures)
+    merged = merge_deliveries(spark, data_dir, table_path(spark, "restated_log_store"))
+    after = publish(spark, metrics.daily_figures(merged), table_path(spark, "daily_figures_restated"))
+    changes = publish(spark, metrics.changed_figures(before, after), table_path(spark, "daily_figures_changes"))
+    write_table(after, figures)
+    return changes

@@ -15,7 +15,7 @@ from basketlens.plans.common import load_log, log_path
 from basketlens.plans.ingest import LINES_SCHEMA
 from basketlens.schema import LOG_COLUMNS
 from basketlens.session import run_dir
-from basketlens.streaming import csv_extract, figures, ingest, profile, upsert
+from basketlens.streaming import carts, csv_extract, figures, ingest, profile, upsert
 from basketlens.streaming.common import finish
 
 
@@ -83,3 +83,10 @@ def stream_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "stream-profile")
     finish(profile.keep_profile(spark, log_path(data_dir), f"{run}/counts", f"{run}/profile", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/profile")
+
+
+def stream_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products carted and not ordered since, kept current while the log arrives."""
+    run = run_dir(spark, "stream-carts")
+    finish(carts.keep_open_carts(spark, log_path(data_dir), f"{run}/steps", f"{run}/open", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/open")
