@@ -5,7 +5,8 @@ the words it looks at hash alike in a document and in a benchmark item, the
 two texts are laid over each other at that place, and the stretch around it
 must agree in most words.  A passage with replaced words is found as long as
 one mask falls between the replacements.  Items of fewer than 13 words leave
-less room, so they have shorter masks of their own.
+less room, so they have shorter masks of their own; those of fewer than five
+allow no replacement, and their mask looks at all of them.
 
 Everything is built-in column functions.  Places are joined with a broadcast
 table of benchmark hashes whose size is checked; a larger benchmark is taken
@@ -24,11 +25,10 @@ from basketlens.llm.work import checkpointed
 #: Words that each mask looks at (1) and ignores (0).
 MASKS = ("11101011", "1100110101", "110110000111")
 #: For items of 5 to 12 words.  Somewhere in any 10 words, one of them avoids
-#: any two replaced words, and in any 8 words any single one.
-SHORT_MASKS = ("1111", "111011")
-#: Items of fewer words are common phrases that any text may hold; up to
-#: ``EXACT`` words, all must agree.
-LEAST, EXACT = 5, 7
+#: any two replaced words, and in any 5 words any single one.
+SHORT_MASKS = ("1111", "10111", "11011", "11101")
+#: Items of fewer words must agree in all, by the same share as longer ones.
+CHANGEABLE = 5
 #: Words that must lie over each other, and the share that must agree.
 WINDOW, AGREEING = 13, 0.8
 #: Benchmark hashes that one pass broadcasts, at about 50 bytes each.
@@ -68,41 +68,47 @@ def contaminated(
     item_column: str = "item_id",
     item_text_column: str = "text",
     block_hashes: int = BLOCK_HASHES,
+    least_words: int = 1,
 ) -> DataFrame:
     """Documents that hold a passage of a benchmark item.
 
     Somewhere 13 words in a row (or the whole item, if shorter) must agree in
-    at least 80 % of places; items of five to seven words must agree in all.
-    Returns ``doc_id``, ``item_id``, ``agreeing``
-    and ``overlap`` (words that agree and that lie over each other, at the
-    best place), one row per document and item.  Items of equal words count as
-    the smallest id among them.  Items of fewer than five words, null
-    and empty ones included, match nothing, as any text may hold such a phrase;
-    so does an empty table.
+    at least 80 % of places, so items of up to four words must agree in all.
+    Returns ``doc_id``, ``item_id``, ``agreeing`` and ``overlap`` (words that
+    agree and that lie over each other, at the best place), one row per document
+    and item.  Items of equal words count as the smallest id among them.  Null
+    items and those without a word match nothing; so does an empty table.
+
+    Any text may hold an item of a word or two, such as an answer "yes".  To
+    leave those out, set ``least_words``; by default every item counts.
     """
     items = (
         benchmark.select(F.col(item_column).alias("item_id"), words_of(F.col(item_text_column)).alias("item_words"))
-        .filter(F.size("item_words") >= LEAST)
+        .filter(F.size("item_words") >= max(1, least_words))
         .groupBy("item_words")
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item", F.xxhash64("item_words"))
     )
-    short = F.size("item_words") < WINDOW
-    sizes = {row.short: row.n for row in items.groupBy(short.alias("short")).agg(F.sum(F.size("item_words")).alias("n")).collect()}
-    kinds = [(masks, items.filter(short == is_short), sizes[is_short]) for is_short, masks in ((False, MASKS), (True, SHORT_MASKS)) if is_short in sizes]
-    searches = [(masks, kind, block, blocks) for masks, kind, n in kinds for blocks in [-(-n * len(masks) // block_hashes)] for block in range(blocks)]
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("body"))
-    named = texts.select("doc_id", words_of(F.col("body")).alias("words"))
-
-    def search(masks: tuple[str, ...], kind: DataFrame, block: int, blocks: int) -> DataFrame:
-        seeds = _places(kind.filter(F.pmod("item", F.lit(blocks)) == block), "item", "item_words", masks)
-        hits = _places(named, "doc_id", "words", masks).join(F.broadcast(seeds.withColumnRenamed("place", "item_place").distinct()), "seed")
-        return hits.select("doc_id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
-
-    found = [search(*one) for one in searches or [(MASKS, items, 0, 1)]]
-    hits = checkpointed(reduce(DataFrame.unionByName, found).select(F.col("doc_id").alias("hit_id"), "item", "shift").distinct())
-    same_id = texts["doc_id"].eqNullSafe(hits["hit_id"])
-    laid = texts.join(hits, same_id).withColumn("words", words_of(F.col("body"))).join(items, "item")
+    n_words = F.size("item_words")
+    # items are sought together with those that have the same masks
+    kind = F.when(n_words < CHANGEABLE, n_words).when(n_words < WINDOW, CHANGEABLE).otherwise(WINDOW)
+    sizes = {row.kind: row.n for row in items.groupBy(kind.alias("kind")).agg(F.sum(n_words).alias("n")).collect()}
+    masks_of = {n: ("1" * n,) for n in range(1, CHANGEABLE)} | {CHANGEABLE: SHORT_MASKS, WINDOW: MASKS}
+    searches = [(size, block, blocks) for size, n in sorted(sizes.items()) for blocks in [-(-n * len(masks_of[size]) // block_hashes)] for block in range(blocks)]
+    # ids can be null or repeat, so rows are told apart by their text as well
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("body")).withColumn("row", F.xxhash64("doc_id", "body"))
+    named = texts.select("row", words_of(F.col("body")).alias("words"))
+
+    def search(size: int, block: int, blocks: int) -> DataFrame:
+        seeds = _places(items.filter((kind == size) & (F.pmod("item", F.lit(blocks)) == block)), "item", "item_words", masks_of[size])
+        hits = _places(named, "row", "words", masks_of[size]).join(F.broadcast(seeds.withColumnRenamed("place", "item_place").distinct()), "seed")
+        shifts = hits.select(F.col("row").alias("hit_row"), "item", (F.col("place") - F.col("item_place")).alias("shift"))
+        # where all words agree, one place is as good as the others
+        return shifts.groupBy("hit_row", "item").agg(F.min("shift").alias("shift")) if size < CHANGEABLE else shifts.distinct()
+
+    found = [search(*one) for one in searches or [(WINDOW, 0, 1)]]
+    hits = checkpointed(reduce(DataFrame.unionByName, found))
+    laid = texts.join(hits, texts["row"] == hits["hit_row"]).withColumn("words", words_of(F.col("body"))).join(items, "item")
     first = F.greatest(F.lit(0), -F.col("shift"))
     size = F.least(F.size("item_words"), F.size("words") - F.col("shift")) - first
     same = F.zip_with(
@@ -110,7 +116,7 @@ def contaminated(
     )
     laid = laid.select("doc_id", "item_id", F.size("item_words").alias("n"), same.alias("same"))
     window = F.least(F.lit(WINDOW), F.col("n"))
-    needed = F.when(F.col("n") <= EXACT, F.col("n")).otherwise(AGREEING * window)
+    needed = AGREEING * window
     agreeing = F.exists(
         F.when(F.size("same") >= window, F.sequence(F.lit(1), F.size("same") - window + 1)),
         lambda start: F.aggregate(F.slice("same", start, window), F.lit(0), lambda a, b: a + b) >= needed,

@@ -76,19 +76,22 @@ def test_benchmark_passages_with_changed_words(spark):
     benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)] + [(9, None), (8, " ".join(items[0]))], "item_id long, text string")
     for block in (decontaminate.BLOCK_HASHES, 60):
         found = decontaminate.contaminated(docs, benchmark, block_hashes=block).collect()
-        assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 0), (2, 1), (3, 2), (None, 0)}
+        assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 0), (2, 1), (3, 2), (6, 3), (None, 0)}
+    found = decontaminate.contaminated(docs, benchmark, least_words=4)
+    assert (6, 3) not in {(r.doc_id, r.item_id) for r in found.collect()}
     assert decontaminate.contaminated(docs.limit(0), benchmark).count() == decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
 def test_short_benchmark_items_with_changed_words(spark):
-    items = {n: words(n) for n in range(4, 13)}
+    """A fifth of an item's words may change, wherever they stand."""
+    items = {n: [f"item{n}word{at}" for at in range(n)] for n in range(1, 13)}
     docs, want = [], set()
     for n, item in items.items():
-        changes = 2 if n >= 10 else 1
-        for places in [(), *combinations(range(n), changes)]:
-            if n >= 8 or n > 4 and not places:
-                want.add((len(docs), n))
-            docs.append(words(5) + [f"new{at}" if at in places else word for at, word in enumerate(item)] + words(5))
+        for changes in range(n // 5 + 2):
+            for places in combinations(range(n), changes):
+                if changes <= n // 5:
+                    want.add((len(docs), n))
+                docs.append(words(5) + [f"new{at}" if at in places else word for at, word in enumerate(item)] + words(5))
     found = decontaminate.contaminated(
         spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(docs)], "doc_id long, text string"),
         spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string"),
