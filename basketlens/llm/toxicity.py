@@ -4,8 +4,8 @@ The features are densities of insulting words, how near they stand to words
 for the reader, capitals, punctuation and disguised spellings.  Besides a
 fixed list of insults, word beginnings that labelled toxic documents share
 and others lack are learnt, so that other languages and new insults count.
-Isotonic regression on held-back rows turns the trees' margin into a
-probability.
+Isotonic regression turns the trees' margin into a probability, on labelled
+rows that neither the trees nor the word beginnings were learnt from.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ DISGUISED = re.compile(r"[^\W\d_][\d@$*!]+[^\W\d_]")
 #: Labelled documents that the model is fitted on.
 SAMPLE_ROWS = 20_000
 #: Learnt word beginnings: their lengths, the toxic documents that must have
-#: one, the share of toxic ones among its documents, and how many are kept.
-STEM_LENGTHS, STEM_SUPPORT, STEM_SHARE, STEMS = (4, 5, 6), 5, 0.8, 5_000
+#: one, and the share of toxic ones among its documents.
+STEM_LENGTHS, STEM_SUPPORT, STEM_SHARE = (4, 5, 6), 5, 0.8
 FEATURE_NAMES = ("insults", "learnt", "insults_found", "near_reader", "reader", "capitals", "marks", "disguised", "words")
 
 
@@ -65,7 +65,9 @@ def features(text: str, stems: frozenset[str]) -> list[float]:
 
 
 def _learn_stems(labelled: DataFrame) -> frozenset[str]:
-    """Word beginnings that mostly occur in toxic documents."""
+    """Word beginnings that mostly occur in toxic documents.
+
+    Their number is bounded by the sample of labelled documents."""
 
     def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,12 +76,8 @@ def _learn_stems(labelled: DataFrame) -> frozenset[str]:
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array([label.as_py()] * len(found), pa.int32())], ["stem", "toxic"])
 
     counts = labelled.select("body", "toxic").mapInArrow(stems, "stem string, toxic int").groupBy("stem")
-    kept = (
-        counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-        .filter((F.col("toxic") >= STEM_SUPPORT) & (F.col("toxic") >= STEM_SHARE * F.col("n")))
-        .orderBy(F.desc("toxic"), "stem")
-        .limit(STEMS)
-    )
+    kept = counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+    kept = kept.filter((F.col("toxic") >= STEM_SUPPORT) & (F.col("toxic") >= STEM_SHARE * F.col("n"))).select("stem")
     return frozenset(row.stem for row in kept.collect())
 
 
@@ -98,16 +96,21 @@ def toxicity_scores(
     ``sample_rows`` of them are used.  Returns a row per input row: ``doc_id``,
     ``score`` and ``predicted`` (1 if the score reaches ``threshold``).  Null
     texts count as empty and get a score too.  Without labels of both kinds,
-    every score is the share of toxic labels (0 without any).
+    every score is the share of toxic labels (0 without any).  With so few labels
+    that none can be held back for calibration, the trees' own probability counts.
     """
     named = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("body"))
     known = labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("toxic")).dropna().dropDuplicates(["doc_id"])
     labelled = checkpointed(named.join(bounded_sample(known, sample_rows), "doc_id"))
-    count, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    held_back = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(4)) == 0
+    kinds = {(row.held_back, row.toxic): row["count"] for row in labelled.groupBy(held_back.alias("held_back"), "toxic").count().collect()}
+    count, toxic = sum(kinds.values()), sum(n for (_, label), n in kinds.items() if label)
     if toxic in (0, count):
         score = F.lit(toxic / max(1, count))
         return named.select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
-    stems = _learn_stems(labelled)
+    calibrated = len(kinds) == 4
+    learnt_from = ~held_back if calibrated else F.lit(True)
+    stems = _learn_stems(labelled.filter(learnt_from))
 
     def describe(rows: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,9 +123,11 @@ def toxicity_scores(
         return rows.mapInArrow(run, f"{fields}, values array<double>").withColumn("features", array_to_vector("values")).drop("values")
 
     fitted = checkpointed(describe(labelled))
-    held_back = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(4)) == 0
-    trees = GBTClassifier(labelCol="toxic", maxDepth=3, maxIter=15, stepSize=0.3, seed=1).fit(fitted.filter(~held_back))
+    trees = GBTClassifier(labelCol="toxic", maxDepth=3, maxIter=15, stepSize=0.3, seed=1).fit(fitted.filter(learnt_from))
     margin = vector_to_array(F.col("rawPrediction"))[1].alias("margin")
-    steps = IsotonicRegression(featuresCol="margin", labelCol="toxic", predictionCol="score").fit(trees.transform(fitted.filter(held_back)).select("toxic", margin))
-    scored = steps.transform(trees.transform(describe(named)).select("doc_id", margin))
+    if calibrated:
+        steps = IsotonicRegression(featuresCol="margin", labelCol="toxic", predictionCol="score").fit(trees.transform(fitted.filter(held_back)).select("toxic", margin))
+        scored = steps.transform(trees.transform(describe(named)).select("doc_id", margin))
+    else:
+        scored = trees.transform(describe(named)).select("doc_id", vector_to_array("probability")[1].alias("score"))
     return scored.select("doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
