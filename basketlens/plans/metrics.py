@@ -11,6 +11,8 @@ from basketlens.schema import ORDER, PAGE_VIEW
 
 # The three months of the original log, compared side by side.
 REPORT_MONTHS = ["2018-02", "2018-03", "2018-04"]
+# A fall by this share of a day's customers is flagged.
+DROP = 0.5
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def category_orders_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.activity_drop(_log(spark, data_dir), threshold=0.5)
+    return metrics.activity_drop(_log(spark, data_dir), DROP)
 
 
 def top_viewed_brands(spark: SparkSession, data_dir: str) -> DataFrame:
