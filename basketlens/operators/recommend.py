@@ -81,42 +81,25 @@ RECOMMEND_COLUMNS = [
 ]
 
 
-# Relative margin below a tag's k-th best power within which a neighbour is
-# kept; far above the rounding error of one multiplication.
-_POWER_MARGIN = 1e-9
-# Customers of one source tag are dealt to so many tasks.  The list of neighbours
-# is repeated as often; the vocabulary bounds its length.
-_TASKS_PER_TAG = 16
-# Weights below this may lose precision when multiplied, so they are paired
-# with every neighbour instead of the pruned list.
-_SMALL_WEIGHT = 1e-200
-
-
-def neighbour_shortlist(similarity: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Neighbours of each tag that can reach some customer's top ``k``.
-
-    For one customer and source tag with weight ``w``, candidates rank by
-    ``w * power`` and then by target tag.  For a normal ``w > 0`` the
-    product is monotone in ``power``, so a neighbour whose power is clearly
-    below the tag's k-th best is beaten by ``k`` neighbours of the same
-    source and can never be chosen.  The first ``k`` targets by name are
-    kept as well, which covers a zero weight (all scores tie).  The flag
-    ``shortlisted`` marks them; other rows stay for very small weights.
+def _with_floor(weights: DataFrame, similarity: DataFrame, k: int) -> DataFrame:
+    """Add ``floor``, the customer's ``k``-th best score among the best ``k``
+    neighbours of each of their tags; null if there are fewer.
+
+    At least ``k`` candidates reach the floor, so none below it can be chosen.
+    Each customer is one row while scores are compared, not one per candidate.
     """
-    by_power = Window.partitionBy("category_x").orderBy(F.desc("power"), F.asc("category_y"))
-    by_name = Window.partitionBy("category_x").orderBy(F.asc("category_y"))
-    whole = Window.partitionBy("category_x")
-    ranked = (
-        similarity.withColumn("_rp", F.row_number().over(by_power))
-        .withColumn("_rn", F.row_number().over(by_name))
+    best = similarity.groupBy(F.col("category_x").alias("source_category")).agg(
+        F.slice(F.sort_array(F.collect_list("power"), asc=False), 1, k).alias("powers")
     )
-    kth = F.max(F.when(F.col("_rp") == k, F.col("power"))).over(whole)
-    keep = (
-        kth.isNull()
-        | (F.col("power") >= kth * F.lit(1.0 - _POWER_MARGIN))
-        | (F.col("_rn") <= k)
+    scores = F.transform("powers", lambda power: F.col("act_weight") * power)
+    per_customer = (
+        weights.repartition("customer_id").join(F.broadcast(best), "source_category", "left")
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("source_category", "act_weight")).alias("tags"),
+             F.flatten(F.collect_list(scores)).alias("scores"))
     )
-    return ranked.withColumn("shortlisted", keep).drop("_rp", "_rn")
+    floor = F.get(F.sort_array("scores", asc=False), F.lit(k - 1))
+    return per_customer.select("customer_id", floor.alias("floor"), F.inline("tags"))
 
 
 def recommend_candidates(weights: DataFrame, similarity: DataFrame, k: int | None = None) -> DataFrame:
@@ -124,21 +107,23 @@ def recommend_candidates(weights: DataFrame, similarity: DataFrame, k: int | Non
 
     A tag without neighbours keeps one row whose similarity columns are null.
     The source tag stays in ``source_category`` for ranking.  With ``k``,
-    only neighbours that can reach a top ``k`` are paired (exactly the same
-    top ``k`` results, far fewer candidate rows).
+    only candidates that can reach a top ``k`` are kept (exactly the same
+    top ``k`` results, far fewer candidate rows).  The neighbours, bounded by
+    the tag vocabulary, are then broadcast, so that a customer's candidates
+    stay in the task that ranks them.
     """
     w = weights.select("customer_id", F.col("category").alias("source_category"), "act_weight")
+    score = F.col("act_weight") * F.col("power")
     if k is None:
-        cond = w["source_category"] == similarity["category_x"]
-        joined = w.join(similarity, cond, "left")
-    else:
-        short = neighbour_shortlist(similarity, k).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_TASKS_PER_TAG - 1))))
-        part = F.pmod(F.xxhash64(w["customer_id"]), F.lit(_TASKS_PER_TAG))
-        cond = (w["source_category"] == short["category_x"]) & (part == short["part"]) & (
-            short["shortlisted"] | ~(F.abs(w["act_weight"]) >= F.lit(_SMALL_WEIGHT))
-        )
-        joined = w.join(short, cond, "left").drop("shortlisted", "part")
-    return joined.withColumn("recommend", F.col("act_weight") * F.col("power"))
+        return w.join(similarity, F.col("source_category") == F.col("category_x"), "left").withColumn("recommend", score)
+    reaches = F.col("floor").isNull() | (score >= F.col("floor"))
+    return (
+        _with_floor(w, similarity, k)
+        .join(F.broadcast(similarity), (F.col("source_category") == F.col("category_x")) & reaches, "left")
+        .withColumn("recommend", score)
+        .filter(F.col("floor").isNull() | F.col("recommend").isNotNull())
+        .drop("floor")
+    )
 
 
 def top_recommendations(candidates: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -113,3 +113,19 @@ def test_scores_rank_buyers(spark, data_root):
 def test_nobody_to_learn_from(spark):
     log = time_parts(_log(spark, [(1, 1, "2018-03-30", "PageView"), (2, 2, "2018-04-02", "Order")]))
     assert [tuple(r) for r in predict.predict_buyers(log, "2018-04-01").collect()] == [(1, 0.0, False)]
+
+
+def test_few_candidates_are_ranked(spark):
+    """A customer's candidates are cut to the ones that reach the top before they
+    are ranked, and ranking them needs no further shuffle."""
+    tags = [f"t{i:02d}" for i in range(30)]
+    weights = spark.createDataFrame([(c, t, 1.0 + c + i / 7) for c in range(5) for i, t in enumerate(tags)], "customer_id long, category string, act_weight double")
+    pairs = [(x, y, 1, 1, 1, 1 / (2 + 31 * i + j)) for i, x in enumerate(tags) for j, y in enumerate(tags) if x != y]
+    similarity = spark.createDataFrame(pairs, "category_x string, category_y string, counts_common long, counts_category_x long, counts_category_y long, power double")
+    candidates = recommend.recommend_candidates(weights, similarity, 10)
+    assert candidates.count() == 5 * 10
+    whole = recommend.top_recommendations(recommend.recommend_candidates(weights, similarity))
+    top = recommend.top_recommendations(candidates)
+    assert sorted(top.collect()) == sorted(whole.collect())
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("BroadcastHashJoin")]
