@@ -140,3 +140,10 @@ def test_csv_stream_matches_batch(spark, data_root, scratch):
     lines = spark.read.parquet(src)
     _same(spark.read.parquet(f"{scratch}/good"), good_actions(lines))
     _same(spark.read.parquet(f"{scratch}/bad"), bad_lines(lines))
+
+
+def test_landing_takes_one_shuffle(spark, data_root):
+    log = spark.read.parquet(f"{data_root}/odd/action_log.parquet")
+    once = ingest.once_by_date(time_parts(log))
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    _same(once.select(*LOG_COLUMNS), actions_once(log))
