@@ -71,10 +71,12 @@ def stream_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing order and cart counts over the actions landed so far."""
+    """Trailing order and cart counts over the actions landed so far, of which
+    only the counted columns are kept."""
     run = run_dir(spark, "stream-trailing")
-    finish(ingest.land_actions(spark, log_path(data_dir), f"{run}/actions", f"{run}/checkpoint"))
-    landed = spark.read.parquet(f"{run}/actions").select(*LOG_COLUMNS)
+    needed = ["customer_id", "action_time", "action_id", "type"]
+    finish(ingest.land_actions(spark, log_path(data_dir), f"{run}/actions", f"{run}/checkpoint", columns=needed))
+    landed = spark.read.parquet(f"{run}/actions").select(*needed)
     return labels.trailing_counts(time_parts(landed))
 
 

@@ -147,3 +147,13 @@ def test_landing_takes_one_shuffle(spark, data_root):
     once = ingest.once_by_date(time_parts(log))
     assert once._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     _same(once.select(*LOG_COLUMNS), actions_once(log))
+
+
+def test_landing_chosen_columns(spark, data_root, scratch):
+    """Counts need few columns of an action, so no others are landed."""
+    needed = ["customer_id", "action_time", "action_id", "type"]
+    log = f"{data_root}/odd/action_log.parquet"
+    finish(ingest.land_actions(spark, log, f"{scratch}/t", f"{scratch}/ck", columns=needed))
+    landed = spark.read.parquet(f"{scratch}/t")
+    assert landed.columns == [*needed, "action_date"]
+    _same(landed.select(*needed), actions_once(spark.read.parquet(log)).select(*needed))
