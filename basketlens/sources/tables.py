@@ -24,7 +24,8 @@ CSV_OPTIONS = {
 # never occurs in text (NUL) keeps the two apart.
 CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", nullValue="\u0000", emptyValue="")
 # Writing: nulls as empty fields, empty text quoted.
-CSV_WRITE_OPTIONS = dict(CSV_OPTIONS, nullValue="", emptyValue='""')
+# Text may hold line breaks, so a file is read by one task: files stay small.
+CSV_WRITE_OPTIONS = dict(CSV_OPTIONS, nullValue="", emptyValue='""', maxRecordsPerFile="200000")
 
 
 def read_action_log(spark: SparkSession, path: str) -> DataFrame:

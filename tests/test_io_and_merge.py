@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import merge
 from basketlens.schema import LOG_COLUMNS, LOG_SCHEMA
-from basketlens.sources.tables import read_event_log, write_table
+from basketlens.sources.tables import read_event_log, read_table, write_table
 from compare import diff, rows_of_spark
 
 
@@ -71,3 +71,11 @@ def test_levels_written_as_floats(spark, scratch):
     frame = spark.createDataFrame([_row(1, "b", datetime.datetime(2018, 4, 1))], LOG_SCHEMA).withColumn("city_level", F.lit(5.0))
     write_table(frame, f"{scratch}/csv", "csv")
     assert read_event_log(spark, f"{scratch}/csv").first().city_level == 5
+
+
+def test_csv_files_stay_small(spark, scratch):
+    """Text with line breaks keeps a file in one task, so a large table has many."""
+    write_table(spark.range(450_000).coalesce(1), f"{scratch}/csv", "csv")
+    files = spark.read.text(f"{scratch}/csv").groupBy(F.input_file_name()).count().collect()
+    assert len(files) == 3
+    assert read_table(spark, f"{scratch}/csv", "csv", "id bigint").count() == 450_000
