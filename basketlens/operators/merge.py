@@ -30,11 +30,11 @@ def add_delivery(rows: DataFrame, store_path: str, name: str, priority: int = UP
 def current_versions(rows: DataFrame) -> DataFrame:
     """One row per action: the one that landed last.
 
-    Reduced with a maximum rather than a sort, so that partial aggregation works
-    before the shuffle."""
+    Most actions have one version, so rows are dealt out by action first: reducing
+    them before the shuffle would sort all that a task reads, to drop very little."""
     payload = [c for c in LOG_COLUMNS if c not in ("action_id", "received_at")]
     best = F.max(F.struct("received_at", "priority", F.struct(*payload).alias("row"))).alias("best")
-    return rows.groupBy("action_id").agg(best).select("action_id", "best.received_at", "best.row.*").select(*LOG_COLUMNS)
+    return rows.repartition("action_id").groupBy("action_id").agg(best).select("action_id", "best.received_at", "best.row.*").select(*LOG_COLUMNS)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:

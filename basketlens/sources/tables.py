@@ -90,6 +90,7 @@ def actions_once(log: DataFrame) -> DataFrame:
     """Keep one row per ``action_id``; rows sharing an id are copies.
 
     The shuffle is keyed on the action id, which is spread evenly even when
-    one customer holds a large share of the log.
+    one customer holds a large share of the log.  Copies are few, so rows are
+    dealt out first and sorted once, not before the shuffle as well.
     """
-    return log.dropDuplicates(["action_id"])
+    return log.repartition("action_id").dropDuplicates(["action_id"])

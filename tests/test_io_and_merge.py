@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import merge
 from basketlens.schema import LOG_COLUMNS, LOG_SCHEMA
-from basketlens.sources.tables import read_event_log, read_table, write_table
+from basketlens.sources.tables import actions_once, read_event_log, read_table, write_table
 from compare import diff, rows_of_spark
 
 
@@ -73,6 +73,15 @@ def test_levels_written_as_floats(spark, scratch):
     assert read_event_log(spark, f"{scratch}/csv").first().city_level == 5
 
 
+def test_actions_are_dealt_out_before_they_are_reduced(spark, data_root):
+    """No task sorts what it reads before the shuffle."""
+    log = spark.read.parquet(f"{data_root}/sf0.001/action_log.parquet")
+    for once in (actions_once(log), merge.current_versions(log.withColumn("priority", F.lit(0)))):
+        plan = once._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
+        assert "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_csv_files_stay_small(spark, scratch):
     """Text with line breaks keeps a file in one task, so a large table has many."""
     write_table(spark.range(450_000).coalesce(1), f"{scratch}/csv", "csv")
