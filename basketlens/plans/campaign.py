@@ -55,10 +55,10 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     an order to compare them with."""
     actions = load_actions(spark, data_dir)
     before = actions.filter(F.col("action_time") < F.lit(CUTOFF).cast("timestamp_ntz"))
-    ordered = load_actions(spark, data_dir, ORDER).filter(F.col("action_time") >= F.lit(CUTOFF).cast("timestamp_ntz"))
-    ordered = ordered.select("customer_id", "category").distinct()
+    orders = load_actions(spark, data_dir, ORDER)
+    ordered = orders.filter(F.col("action_time") >= F.lit(CUTOFF).cast("timestamp_ntz")).select("customer_id", "category").distinct()
     offers = publish_recommendations(spark, before, "backtest_recommendations", False, as_of=CUTOFF)
-    popular = metrics.top_values(before, "category", ORDER, TOP_K, "orders")
+    popular = metrics.top_values(orders.filter(F.col("action_time") < F.lit(CUTOFF).cast("timestamp_ntz")), "category", ORDER, TOP_K, "orders")
 
     tested = ordered.select("customer_id").distinct().join(offers.select("customer_id").distinct(), "customer_id")
     offered = offers.select("customer_id", F.col("category_y").alias("category"), "rank").join(ordered, ["customer_id", "category"])
