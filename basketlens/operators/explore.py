@@ -101,6 +101,19 @@ def _numbered(rows: DataFrame, key: str) -> DataFrame:
     return parted.withColumn("_place", place).join(sizes, [key, "_part"]).withColumn("_place", F.col("_place") + F.col("_before"))
 
 
+def _draws(numbered: DataFrame, key: str, n_boot: int, seed: int) -> DataFrame:
+    """The place that each row draws in each resample.
+
+    A few rows make very many draws, so the rows are dealt to a fixed number of
+    tasks first; sized by their own bytes, they would all stay in one."""
+    tasks = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = numbered.repartition(tasks, "_row", "_place").select(
+        key, "_row", "_place", "_n", F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("_rep")
+    )
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_row", "_place", "_rep"), F.col("_n")) + 1
+    return repeated.select(key, "_rep", drawn.alias("_place"))
+
+
 def group_mean_ci(
     df: DataFrame,
     key: str,
@@ -119,11 +132,11 @@ def group_mean_ci(
     """
     row = F.xxhash64(*[F.col(c) for c in id_cols])
     numbered = _numbered(df.select(key, F.col(value).alias("_v"), row.alias("_row")), key)
-    draws = numbered.select(key, "_row", "_place", "_n", F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("_rep"))
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "_row", "_place", "_rep"), F.col("_n")) + 1
+    # The draws are many times the rows, but planned as if they were as few, and
+    # would be broadcast; the hint makes the rows the side that is looked up.
     means = (
-        draws.select(key, "_rep", drawn.alias("_place"))
-        .join(numbered.select(key, "_place", "_v"), [key, "_place"])
+        _draws(numbered, key, n_boot, seed)
+        .join(numbered.select(key, "_place", "_v").hint("shuffle_hash"), [key, "_place"])
         .groupBy(key, "_rep").agg(F.avg("_v").alias("_m"))
     )
     lo, hi = (1.0 - level) / 2.0, 1.0 - (1.0 - level) / 2.0

@@ -52,3 +52,18 @@ def test_groups_are_numbered_in_parts(spark):
     found = explore._numbered(rows, "k").groupBy("k").agg(F.sort_array(F.collect_list("_place")).alias("places"), F.max("_n").alias("n")).collect()
     assert {r.k: r.n for r in found} == {"big": 4900, "small": 100}
     assert all(r.places == list(range(1, r.n + 1)) for r in found)
+
+
+def test_draws_are_spread_over_tasks(spark):
+    """Rows that fit one task still make their draws in several."""
+    place = F.col("id") + 1
+    rows = spark.range(200).coalesce(1).select(F.lit("a").alias("k"), F.xxhash64("id").alias("_row"), place.alias("_place"), F.lit(200).alias("_n"))
+    draws = explore._draws(rows, "k", 50, 0)
+    assert draws.count() == 200 * 50
+    assert draws.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+
+
+def test_draws_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("a", i, float(i)) for i in range(20)], "k string, id bigint, v double")
+    plan = explore.group_mean_ci(rows, "k", "v", ["id"], n_boot=50)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
