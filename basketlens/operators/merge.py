@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from basketlens.schema import LOG_COLUMNS, LOG_SCHEMA
+from basketlens.sources.tables import deal_out
 
 STORE_SCHEMA = StructType([*LOG_SCHEMA.fields, StructField("priority", IntegerType(), True)])
 #: Which delivery wins if two versions landed at the same time: raw extracts
@@ -34,7 +35,7 @@ def current_versions(rows: DataFrame) -> DataFrame:
     them before the shuffle would sort all that a task reads, to drop very little."""
     payload = [c for c in LOG_COLUMNS if c not in ("action_id", "received_at")]
     best = F.max(F.struct("received_at", "priority", F.struct(*payload).alias("row"))).alias("best")
-    return rows.repartition("action_id").groupBy("action_id").agg(best).select("action_id", "best.received_at", "best.row.*").select(*LOG_COLUMNS)
+    return deal_out(rows, "action_id").groupBy("action_id").agg(best).select("action_id", "best.received_at", "best.row.*").select(*LOG_COLUMNS)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:

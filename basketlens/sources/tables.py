@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -86,6 +88,20 @@ def publish(spark: SparkSession, df: DataFrame, path: str, partition_by=None) ->
     return read_table(spark, path)
 
 
+#: Rows that a task sorts at most when a large table is dealt out by a key.
+TASK_ROWS = 400_000
+
+
+def deal_out(rows: DataFrame, key: str) -> DataFrame:
+    """Bring rows of equal ``key`` together, in more tasks the more rows there are.
+
+    The session's number of shuffle partitions is the least; past it, a larger
+    table means more tasks and not larger ones, which would have to spill."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = 0 if rows.isStreaming else math.ceil(rows.count() / TASK_ROWS)
+    return rows.repartition(needed, key) if needed > usual else rows.repartition(key)
+
+
 def actions_once(log: DataFrame) -> DataFrame:
     """Keep one row per ``action_id``; rows sharing an id are copies.
 
@@ -93,4 +109,4 @@ def actions_once(log: DataFrame) -> DataFrame:
     one customer holds a large share of the log.  Copies are few, so rows are
     dealt out first and sorted once, not before the shuffle as well.
     """
-    return log.repartition("action_id").dropDuplicates(["action_id"])
+    return deal_out(log, "action_id").dropDuplicates(["action_id"])

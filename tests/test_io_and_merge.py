@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import merge
 from basketlens.schema import LOG_COLUMNS, LOG_SCHEMA
+from basketlens.sources import tables
 from basketlens.sources.tables import actions_once, read_event_log, read_table, write_table
 from compare import diff, rows_of_spark
 
@@ -88,3 +89,11 @@ def test_csv_files_stay_small(spark, scratch):
     files = spark.read.text(f"{scratch}/csv").groupBy(F.input_file_name()).count().collect()
     assert len(files) == 3
     assert read_table(spark, f"{scratch}/csv", "csv", "id bigint").count() == 450_000
+
+
+def test_a_larger_log_means_more_tasks_not_larger_ones(spark, data_root, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    log = spark.read.parquet(f"{data_root}/sf0.001/action_log.parquet").limit(2_000)
+    for once in (actions_once(log), merge.current_versions(log.withColumn("priority", F.lit(0)))):
+        sizes = once.groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) > 10 and max(size["count"] for size in sizes) < 200
