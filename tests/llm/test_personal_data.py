@@ -3,7 +3,7 @@ All names, addresses and numbers are made up for these tests."""
 
 import re
 
-from basketlens.llm.personal_data import TERM, personal_data
+from basketlens.llm.personal_data import TERM, _uses, personal_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -56,3 +56,11 @@ def test_words_that_reveal_an_address_go(spark):
 def test_no_python_on_the_way(spark):
     plan = personal_data(spark.createDataFrame([(1, "a@b.org")], "doc_id long, text string"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_counting_words_costs_the_same_however_many_are_candidates(spark):
+    """Each text's words go straight into counts; no join sees them before."""
+    texts = spark.createDataFrame([("Tea, tea and rain",), ("rain",), ("",), (None,)], "text string")
+    uses = _uses(texts)
+    assert {row.term: row.uses for row in uses.collect()} == {"tea": 1, "and": 1, "rain": 2}
+    assert "Join" not in uses._jdf.queryExecution().optimizedPlan().toString()
