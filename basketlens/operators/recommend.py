@@ -1,7 +1,7 @@
 """Tag co-occurrence, tag similarity and top-k tag recommendations.
 
-Actions are first reduced to counts per customer and tag.  A join of these counts
-with themselves then gives each pair of tags of a customer once, so a customer
+Actions are first reduced to one row per customer that lists the customer's tags.
+Each pair of tags of a customer is then made once, where that row is, so a customer
 never makes more rows than half the square of the tag vocabulary, however many
 actions there are.  Sums are whole numbers; one that is too large is an error.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.tags import group_top_tags, tag_reach, user_tag_weights
+from basketlens.operators.tags import customer_tags, group_top_tags, weights_of_tags
 from basketlens.schema import AS_OF, DECAY_RATE, TOP_K
 
 
@@ -21,16 +21,32 @@ def tag_cooccurrence(actions: DataFrame, as_coded: bool = False) -> DataFrame:
     ``counts_common`` counts shared customers; as coded it is the sum over
     customers of the product of their action counts in the two tags.
     """
-    return pair_totals(actions.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("n")), as_coded)
+    return pair_totals(_tag_counts(actions), as_coded)
+
+
+def _tag_counts(actions: DataFrame) -> DataFrame:
+    return actions.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _listed(counts: DataFrame) -> DataFrame:
+    """One row per customer with their ``tags`` and the number of actions in each."""
+    return counts.groupBy("customer_id").agg(F.collect_list(F.struct("category", "n")).alias("tags"))
 
 
 def pair_totals(counts: DataFrame, as_coded: bool = False) -> DataFrame:
     """Co-occurrence from the number of actions ``n`` per customer and tag."""
-    x = counts.select("customer_id", F.col("category").alias("category_x"), F.col("n").alias("n_x"))
-    y = counts.select("customer_id", F.col("category").alias("category_y"), F.col("n").alias("n_y"))
+    return _pairs_of_tags(_listed(counts), as_coded)
+
+
+def _pairs_of_tags(customers: DataFrame, as_coded: bool) -> DataFrame:
+    """Co-occurrence from one row per customer with their ``tags``; a missing id
+    is no customer."""
+    tags = F.when(F.col("customer_id").isNotNull(), F.transform("tags", lambda tag: F.struct(tag["category"], tag["n"])))
+    x = customers.select(tags.alias("others")).select("others", F.inline("others").alias("category_x", "n_x"))
     common = F.sum(F.col("n_x") * F.col("n_y")) if as_coded else F.count(F.lit(1))
     pairs = (
-        x.join(y, "customer_id").filter(F.col("category_x") < F.col("category_y"))
+        x.select("category_x", "n_x", F.inline("others").alias("category_y", "n_y"))
+        .filter(F.col("category_x") < F.col("category_y"))
         .groupBy("category_x", "category_y").agg(common.alias("counts_common"))
     )
     both = F.array(
@@ -42,8 +58,13 @@ def pair_totals(counts: DataFrame, as_coded: bool = False) -> DataFrame:
 
 def tag_similarity(actions: DataFrame, as_coded: bool = False) -> DataFrame:
     """``power = counts_common / sqrt(reach_x * reach_y)`` per tag pair."""
-    pairs = tag_cooccurrence(actions, as_coded)
-    reach = tag_reach(actions)
+    return similarity_of_tags(_listed(_tag_counts(actions)), as_coded)
+
+
+def similarity_of_tags(customers: DataFrame, as_coded: bool = False) -> DataFrame:
+    """``tag_similarity`` from one row per customer with their ``tags``."""
+    pairs = _pairs_of_tags(customers, as_coded)
+    reach = customers.select(F.inline("tags")).groupBy("category").agg(F.count(F.lit(1)).alias("counts_category_user"))
     rx = reach.select(F.col("category").alias("category_x"),
                       F.col("counts_category_user").alias("counts_category_x"))
     ry = reach.select(F.col("category").alias("category_y"),
@@ -93,7 +114,7 @@ def _with_floor(weights: DataFrame, similarity: DataFrame, k: int) -> DataFrame:
     )
     scores = F.transform("powers", lambda power: F.col("act_weight") * power)
     per_customer = (
-        weights.repartition("customer_id").join(F.broadcast(best), "source_category", "left")
+        weights.join(F.broadcast(best), "source_category", "left")
         .groupBy("customer_id")
         .agg(F.collect_list(F.struct("source_category", "act_weight")).alias("tags"),
              F.flatten(F.collect_list(scores)).alias("scores"))
@@ -149,9 +170,9 @@ def recommend_tags(
 ) -> DataFrame:
     """Tag recommendations per customer from weighted tags and tag similarity,
     with their ``rank``."""
-    weights = user_tag_weights(actions, as_of, rate, as_coded)
-    similarity = tag_similarity(actions, as_coded)
-    return top_recommendations(recommend_candidates(weights, similarity, k), k)
+    customers = customer_tags(actions, as_of, rate, as_coded)
+    candidates = recommend_candidates(weights_of_tags(customers), similarity_of_tags(customers, as_coded), k)
+    return top_recommendations(candidates, k)
 
 
 __all__ = [

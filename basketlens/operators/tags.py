@@ -135,6 +135,45 @@ def event_weights(
     )
 
 
+def customer_tags(
+    actions: DataFrame, as_of: str = AS_OF, rate: float = DECAY_RATE, as_coded: bool = False
+) -> DataFrame:
+    """One row per customer: ``tags`` with the number of actions ``n`` and the
+    weight ``raw``, without TF-IDF, of each, and the number of all ``actions``.
+
+    All that recommendations need comes from this table.  As its columns are always
+    computed together, a query that uses it several times shuffles actions once.
+    """
+    part = behavior_weight(F.col("type"), as_coded=as_coded) * F.col("behavior_count") * F.col("decay_sum")
+    groups = _behavior_groups(actions, as_of, rate).select("customer_id", "category", "behavior_count", part.alias("part"))
+    # a fixed number of tasks: joined by their compressed size, they would hold too much at once
+    tasks = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_tag = groups.repartition(tasks, "customer_id").groupBy("customer_id", "category").agg(
+        F.sum("behavior_count").alias("n"), F.sum("part").alias("raw")
+    )
+    return per_tag.groupBy("customer_id").agg(
+        F.sum("n").alias("actions"), F.collect_list(F.struct("category", "n", "raw")).alias("tags")
+    )
+
+
+def weights_of_tags(customers: DataFrame) -> DataFrame:
+    """``user_tag_weights`` from the table that ``customer_tags`` returns.
+
+    Figures per tag are bounded by the tag vocabulary and broadcast, so that a
+    customer's rows stay together."""
+    per_tag = customers.select(F.inline("tags")).groupBy("category").agg(F.sum("n").alias("weight_w_p"))
+    total = per_tag.select(F.sum("weight_w_p")).scalar()
+    # no tags for a missing id; a filter would make this another table than the one that is counted
+    tags = F.when(F.col("customer_id").isNotNull(), F.col("tags"))
+    ratio = (F.col("n") / F.col("actions")) * F.log10(total / F.col("weight_w_p"))
+    return (
+        customers.select("customer_id", "actions", F.inline(tags))
+        .join(F.broadcast(per_tag), "category")
+        .withColumn("tfidf_ratio", ratio)
+        .select("customer_id", "category", "tfidf_ratio", (F.col("raw") * F.col("tfidf_ratio")).alias("act_weight"))
+    )
+
+
 def user_tag_weights(
     actions: DataFrame, as_of: str = AS_OF, rate: float = DECAY_RATE, as_coded: bool = False
 ) -> DataFrame:
@@ -144,14 +183,4 @@ def user_tag_weights(
     behaviour weight, count and TF-IDF, so the sum is
     ``init * count * tfidf * sum(decay)``, with no join back to the actions.
     """
-    groups = _behavior_groups(actions, as_of, rate).withColumn(
-        "part",
-        behavior_weight(F.col("type"), as_coded=as_coded)
-        * F.col("behavior_count") * F.col("decay_sum"),
-    )
-    per_tag = groups.groupBy("customer_id", "category").agg(F.sum("part").alias("raw"))
-    tfidf = tag_tfidf(actions).select("customer_id", "category", "tfidf_ratio")
-    return per_tag.join(tfidf, ["customer_id", "category"]).select(
-        "customer_id", "category", "tfidf_ratio",
-        (F.col("raw") * F.col("tfidf_ratio")).alias("act_weight"),
-    )
+    return weights_of_tags(customer_tags(actions, as_of, rate, as_coded))

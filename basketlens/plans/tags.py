@@ -21,9 +21,7 @@ def publish_recommendations(
 ) -> DataFrame:
     """Publish customer recommendations with their rank (and, if named, the
     gender ranking)."""
-    needed = tags.tag_actions(actions).select(
-        "customer_id", "action_id", "type", "category", "gender", "action_date"
-    )
+    needed = tags.tag_actions(actions).select("customer_id", "type", "category", "gender", "action_date")
     with materialized_actions(spark, needed, name) as scored:
         if with_ranking:
             publish(spark, tags.group_top_tags(scored), table_path(spark, with_ranking, output_dir))

@@ -49,3 +49,12 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     scan = [ln for ln in plan.splitlines() if "ReadSchema" in ln][0]
     read = scan.split("ReadSchema: ")[1]
     assert "customer_id" in read and "action_time" in read and "brand" not in read
+
+
+def test_recommendations_shuffle_actions_once(spark, data_root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # else repeated steps are found as the query runs
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    actions = time_parts(load_log(session, f"{data_root}/sf0.001"))
+    shuffles = [line for line in _plan(recommend.recommend_tags(actions)).splitlines() if "Exchange hashpartitioning(customer_id" in line and "Reused" not in line]
+    assert len(shuffles) == 2, shuffles  # by customer, behaviour and tag, and then by customer
