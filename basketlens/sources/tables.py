@@ -95,11 +95,12 @@ TASK_ROWS = 400_000
 def deal_out(rows: DataFrame, key: str) -> DataFrame:
     """Bring rows of equal ``key`` together, in more tasks the more rows there are.
 
-    The session's number of shuffle partitions is the least; past it, a larger
-    table means more tasks and not larger ones, which would have to spill."""
+    A table of more than ``TASK_ROWS`` gets a fixed number of tasks, at least the
+    session's shuffle partitions: left to Spark, small ones would be joined by their
+    compressed size, and then have to spill."""
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = 0 if rows.isStreaming else math.ceil(rows.count() / TASK_ROWS)
-    return rows.repartition(needed, key) if needed > usual else rows.repartition(key)
+    return rows.repartition(max(needed, usual), key) if needed > 1 else rows.repartition(key)
 
 
 def actions_once(log: DataFrame) -> DataFrame:

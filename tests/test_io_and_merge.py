@@ -97,3 +97,9 @@ def test_a_larger_log_means_more_tasks_not_larger_ones(spark, data_root, monkeyp
     for once in (actions_once(log), merge.current_versions(log.withColumn("priority", F.lit(0)))):
         sizes = once.groupBy(F.spark_partition_id()).count().collect()
         assert len(sizes) > 10 and max(size["count"] for size in sizes) < 200
+
+
+def test_tasks_of_a_large_table_are_not_joined_by_size(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    dealt = tables.deal_out(spark.range(300), "id")
+    assert dealt.groupBy(F.spark_partition_id()).count().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
