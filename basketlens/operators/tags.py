event_weights_as_coded: leave customers' counts in place when tags' totals join

Symptom: event_weights_as_coded moves its customers' counts by category only to add the totals of each category, and counts them again for the sum of all.
Evidence: on 283,000 actions it writes 68 MB of shuffles and reads 111 MB; the plan sorts the customers' counts by category, where a common category fills one task.
Fix: count actions per category once, take the sum of all from that table, and broadcast it; it has one row per category, however long the log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1791 -> 742 s, shuffle 7.76 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.34 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 9013 -> 3196 s, shuffle 48.41 -> 21.45 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.06 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 1864 -> 660 s, shuffle 7.08 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.34 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -28,16 +28,18 @@ def _tag_statistics(actions: DataFrame, entity: str) -> DataFrame:
     """The four action counts per (entity, tag).
 
     ``weight_m_s`` comes from a window over the entity's tags (at most one
-    row per tag), ``weight_w_p`` from an aggregate joined back on the tag and
-    ``weight_w_s`` from a scalar subquery.
+    row per tag).  ``weight_w_p`` and ``weight_w_s`` come from a table with one
+    row per tag of the vocabulary, which is broadcast, so that the entity's
+    rows stay where they are.
     """
-    counts = _entity_tag_counts(actions, entity)
-    per_tag = counts.groupBy("category").agg(F.sum("weight_m_p").alias("weight_w_p"))
-    total = counts.select(F.sum("weight_m_p")).scalar()
+    per_tag = (
+        actions.groupBy("category").agg(F.count(F.lit(1)).alias("weight_w_p"))
+        .withColumn("weight_w_s", F.sum("weight_w_p").over(Window.partitionBy()))
+    )
     return (
-        counts.withColumn("weight_m_s", F.sum("weight_m_p").over(Window.partitionBy(entity)))
-        .join(per_tag, "category")
-        .withColumn("weight_w_s", total)
+        _entity_tag_counts(actions, entity)
+        .withColumn("weight_m_s", F.sum("weight_m_p").over(Window.partitionBy(entity)))
+        .join(F.broadcast(per_tag), "category")
     )
 
 

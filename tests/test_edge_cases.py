@@ -107,6 +107,14 @@ def test_action_after_as_of(spark):
     assert all(r.time_reduce_ratio > 1 for r in w)
 
 
+def test_actions_without_tag_or_customer_count_in_totals(spark):
+    a = acts(spark, [row(1, 1, "PageView"), row(2, 1, "Order", cat=None), row(3, 2, "PageView", cat="Pen"), row(4, 2, "PageView")])
+    a = a.withColumn("customer_id", F.when(F.col("action_id") < 4, F.col("customer_id")))
+    counts = ["weight_m_p", "weight_m_s", "weight_w_p", "weight_w_s"]
+    found = {(r.customer_id, r.category): tuple(r[c] for c in counts) for r in tags.tag_tfidf(a).collect()}
+    assert found == {(1, "Tea"): (1, 2, 2, 4), (2, "Pen"): (1, 1, 1, 4), (None, "Tea"): (1, 1, 2, 4)}
+
+
 def test_seven_day_counts_never_exceed_fifteen(spark, data_root):
     from basketlens.plans.common import load_actions
 

@@ -58,3 +58,12 @@ def test_recommendations_shuffle_actions_once(spark, data_root):
     actions = time_parts(load_log(session, f"{data_root}/sf0.001"))
     shuffles = [line for line in _plan(recommend.recommend_tags(actions)).splitlines() if "Exchange hashpartitioning(customer_id" in line and "Reused" not in line]
     assert len(shuffles) == 2, shuffles  # by customer, behaviour and tag, and then by customer
+
+
+def test_tag_figures_leave_customers_rows_in_place(spark, data_root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    actions = time_parts(load_log(session, f"{data_root}/sf0.001"))
+    plan = _plan(tags.tag_tfidf(actions))
+    assert plan.count("Exchange hashpartitioning(category") == 1  # totals per tag, not the customers' counts
+    assert "SortMergeJoin" not in plan
