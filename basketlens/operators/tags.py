event_weights: count actions once, by day, and join the counts in one join

Symptom: event_weights shuffles the log many times over to find four figures per customer, behaviour and category and to give them to the actions.
Evidence: on 2.83 million rows it writes 721 MB of shuffles, reads 1167 MB and scans 17.0 million rows. Actions of common groups took a join of their own, and every use of the counts dropped repeated actions and counted again.
Fix: count per customer, category, behaviour and day, get all the customer's figures from that one table, and join it to the actions day by day. Days spread a very active customer over the tasks, so the second join is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1503 -> 767 s, shuffle 7.83 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.34 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 8488 -> 2988 s, shuffle 47.79 -> 21.45 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.06 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 1584 -> 666 s, shuffle 7.14 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.34 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,7 +7,7 @@ whatever actions they are given.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.weights import behavior_weight, time_decay
@@ -20,38 +20,48 @@ def tag_actions(actions: DataFrame) -> DataFrame:
     return exclude_unknown(actions)
 
 
-def _entity_tag_counts(actions: DataFrame, entity: str) -> DataFrame:
-    return actions.groupBy(entity, "category").agg(F.count(F.lit(1)).alias("weight_m_p"))
+def _entity_tag_counts(actions: DataFrame, entity: str, *parts: str) -> DataFrame:
+    return actions.groupBy(entity, "category", *parts).agg(F.count(F.lit(1)).alias("part_count"))
 
 
-def _tag_statistics(actions: DataFrame, entity: str) -> DataFrame:
+def _tag_statistics(actions: DataFrame, entity: str, *parts: str) -> DataFrame:
     """The four action counts per (entity, tag).
 
-    ``weight_m_s`` comes from a window over the entity's tags (at most one
-    row per tag).  ``weight_w_p`` and ``weight_w_s`` come from a table with one
-    row per tag of the vocabulary, which is broadcast, so that the entity's
-    rows stay where they are.
+    ``weight_m_s`` and ``weight_m_p`` come from windows over the entity's counts,
+    sorted once for both.  ``weight_w_p`` and ``weight_w_s`` come from a table with
+    one row per tag of the vocabulary, which is broadcast, so that the entity's
+    rows stay where they are.  ``parts`` names columns that split the rows further;
+    ``part_count`` is the number of a row's own actions.
     """
     per_tag = (
         actions.groupBy("category").agg(F.count(F.lit(1)).alias("weight_w_p"))
         .withColumn("weight_w_s", F.sum("weight_w_p").over(Window.partitionBy()))
     )
+    number = F.sum("part_count")
+    of_tag = number.over(Window.partitionBy(entity, "category")) if parts else F.col("part_count")
     return (
-        _entity_tag_counts(actions, entity)
-        .withColumn("weight_m_s", F.sum("weight_m_p").over(Window.partitionBy(entity)))
+        _entity_tag_counts(actions, entity, *parts)
+        .repartition(entity)
+        .sortWithinPartitions(entity, "category", *parts)
+        .withColumn("weight_m_s", number.over(Window.partitionBy(entity)))
+        .withColumn("weight_m_p", of_tag)
         .join(F.broadcast(per_tag), "category")
     )
 
 
-def tag_tfidf(actions: DataFrame, entity: str = "customer_id") -> DataFrame:
-    """Per (entity, tag): ``tfidf_ratio = (m_p / m_s) * log10(w_s / w_p)``."""
-    stats = _tag_statistics(actions, entity)
+def tag_tfidf(actions: DataFrame, entity: str = "customer_id", *parts: str) -> DataFrame:
+    """Per (entity, tag): ``tfidf_ratio = (m_p / m_s) * log10(w_s / w_p)``.
+
+    With ``parts``, one row for each value of these columns: all have the figures of
+    the entity's tag, and the number of their own actions in ``part_count``.
+    """
+    stats = _tag_statistics(actions, entity, *parts)
     ratio = (F.col("weight_m_p") / F.col("weight_m_s")) * F.log10(
         F.col("weight_w_s") / F.col("weight_w_p")
     )
     return stats.select(
-        entity, "category", "weight_m_p", "weight_m_s", "weight_w_p", "weight_w_s",
-        ratio.alias("tfidf_ratio"),
+        entity, "category", *parts, *(["part_count"] if parts else []),
+        "weight_m_p", "weight_m_s", "weight_w_p", "weight_w_s", ratio.alias("tfidf_ratio"),
     )
 
 
@@ -94,22 +104,17 @@ def _behavior_groups(actions: DataFrame, as_of: str, rate: float) -> DataFrame:
     )
 
 
-# Factors shared by more than this part of all actions are broadcast.
-_COMMON = 1e-4
-
-
-def _join_factors(events: DataFrame, factors: DataFrame, total: Column) -> DataFrame:
+def _join_factors(events: DataFrame, factors: DataFrame) -> DataFrame:
     """Give each action the factors of its customer, behaviour and tag.
 
-    Actions that share their factors with very many others are joined with a
-    broadcast table, so that they stay spread over the tasks that read them.
-    That table has fewer rows than the inverse of ``_COMMON``.
+    Factors have a row for each day, so that a very active customer's actions are
+    joined day by day, in different tasks.  Actions without a date are a day too.
     """
-    keys = ["customer_id", "type", "category"]
-    common = F.col("behavior_count") > F.lit(_COMMON) * total
-    frequent = F.broadcast(factors.filter(common))
-    return events.join(frequent, keys).unionByName(
-        events.join(frequent.select(*keys), keys, "left_anti").join(factors.filter(~common), keys)
+    same = [F.col(f"action.{key}") == F.col(f"factor.{key}") for key in ("customer_id", "type", "category")]
+    same_day = F.col("action.action_date").eqNullSafe(F.col("factor.action_date"))
+    return (
+        events.alias("action").join(factors.alias("factor"), [*same, same_day])
+        .select("action.*", "behavior_count", "tfidf_ratio")
     )
 
 
@@ -117,13 +122,13 @@ def event_weights(
     actions: DataFrame, as_of: str = AS_OF, rate: float = DECAY_RATE, as_coded: bool = False
 ) -> DataFrame:
     """Per action: the factors of its contribution to a customer's tag weight."""
-    counts = actions.groupBy("customer_id", "type", "category").agg(F.count(F.lit(1)).alias("behavior_count"))
-    tfidf = tag_tfidf(actions).select("customer_id", "category", "tfidf_ratio")
-    factors = counts.join(tfidf, ["customer_id", "category"])
+    days = tag_tfidf(actions, "customer_id", "type", "action_date")
+    all_days = Window.partitionBy("customer_id", "category", "type")
+    factors = days.withColumn("behavior_count", F.sum("part_count").over(all_days))
     t = F.col("type")
     events = actions.select("action_id", "customer_id", "type", "category", "action_date")
     out = (
-        _join_factors(events, factors, actions.select(F.count(F.lit(1))).scalar())
+        _join_factors(events, factors)
         .withColumn("act_weight_init", behavior_weight(t, as_coded=as_coded))
         .withColumn("time_reduce_ratio", time_decay(t, F.col("action_date"), as_of, rate))
     )

@@ -1,6 +1,7 @@
 """Edge cases on small made-up logs."""
 
 import datetime
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,17 @@ def test_actions_without_tag_or_customer_count_in_totals(spark):
     assert found == {(1, "Tea"): (1, 2, 2, 4), (2, "Pen"): (1, 1, 1, 4), (None, "Tea"): (1, 1, 2, 4)}
 
 
+def test_event_weights_count_all_days_and_keep_actions_without_date(spark):
+    a = acts(spark, [
+        row(1, 1, "PageView"), row(2, 1, "PageView", ts=T(2018, 4, 2)), row(3, 1, "PageView", ts=None), row(4, 1, "PageView", ts=None),
+        row(5, 1, "SavedCart", ts=None), row(6, 1, "PageView", cat="Pen"), row(7, 1, None), row(8, 1, "PageView", cat=None),
+    ])
+    found = {r.action_id: r for r in tags.event_weights(a).collect()}
+    assert {i: r.behavior_count for i, r in found.items()} == {1: 4, 2: 4, 3: 4, 4: 4, 5: 1, 6: 1}
+    assert [found[i].time_reduce_ratio for i in (3, 4, 5)] == [None, None, 1.0]
+    assert [found[i].tfidf_ratio for i in range(1, 6)] == pytest.approx([6 / 8 * math.log10(8 / 6)] * 5)
+
+
 def test_seven_day_counts_never_exceed_fifteen(spark, data_root):
     from basketlens.plans.common import load_actions
 

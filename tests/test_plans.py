@@ -67,3 +67,9 @@ def test_tag_figures_leave_customers_rows_in_place(spark, data_root):
     plan = _plan(tags.tag_tfidf(actions))
     assert plan.count("Exchange hashpartitioning(category") == 1  # totals per tag, not the customers' counts
     assert "SortMergeJoin" not in plan
+
+
+def test_event_weights_read_actions_for_totals_factors_and_rows(spark, data_root):
+    plan = _plan(tags.event_weights(time_parts(load_log(spark, f"{data_root}/sf0.001"))))
+    assert plan.count("FileScan parquet") == 3
+    assert "Exchange hashpartitioning(customer_id" in plan and "Union" not in plan
