@@ -168,11 +168,13 @@ def weights_of_tags(customers: DataFrame) -> DataFrame:
 
     Figures per tag are bounded by the tag vocabulary and broadcast, so that a
     customer's rows stay together."""
-    per_tag = customers.select(F.inline("tags")).groupBy("category").agg(F.sum("n").alias("weight_w_p"))
-    total = per_tag.select(F.sum("weight_w_p")).scalar()
+    per_tag = (
+        customers.select(F.inline("tags")).groupBy("category").agg(F.sum("n").alias("weight_w_p"))
+        .withColumn("weight_w_s", F.sum("weight_w_p").over(Window.partitionBy()))
+    )
     # no tags for a missing id; a filter would make this another table than the one that is counted
     tags = F.when(F.col("customer_id").isNotNull(), F.col("tags"))
-    ratio = (F.col("n") / F.col("actions")) * F.log10(total / F.col("weight_w_p"))
+    ratio = (F.col("n") / F.col("actions")) * F.log10(F.col("weight_w_s") / F.col("weight_w_p"))
     return (
         customers.select("customer_id", "actions", F.inline(tags))
         .join(F.broadcast(per_tag), "category")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.time import time_parts
@@ -26,10 +26,14 @@ def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Publishes the merged log, the profile, the segments, the recommendations and
     the audience: each customer's segment, the part of the day to write to them,
-    and the category to offer.  All read the one merged log."""
+    and the category to offer.  All read the one merged log, whose latest date is
+    noted while it is written."""
     merged = merge_deliveries(spark, data_dir, table_path(spark, "campaign/log_store"))
+    written = Observation()
+    merged = merged.observe(written, F.max(F.to_date("action_time")).alias("latest"))
     actions = time_parts(publish(spark, merged, table_path(spark, "campaign/log")))
-    profile = publish(spark, labels.user_profile(actions, AS_OF), table_path(spark, "campaign/profile"))
+    latest = F.lit(written.get["latest"]).cast("date")
+    profile = publish(spark, labels.user_profile(actions, AS_OF, latest=latest), table_path(spark, "campaign/profile"))
     segments = publish(spark, customers.customer_segments(profile), table_path(spark, "campaign/segments"))
     offers = recommend.recommend_tags(tags.tag_actions(actions), AS_OF)
     offers = publish(spark, offers, table_path(spark, "campaign/recommendations"))

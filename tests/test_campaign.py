@@ -1,7 +1,7 @@
 """Jobs that build on several tables agree with the jobs that they combine."""
 
 from basketlens.plans import campaign, ingest, labels, tags
-from basketlens.schema import ACTION_COLUMNS, LOG_COLUMNS
+from basketlens.schema import ACTION_COLUMNS, LOG_COLUMNS, LOG_SCHEMA
 from basketlens.session import table_path
 from basketlens.sources.csv_lines import HEADER, good_actions
 from compare import diff, rows_of_spark
@@ -22,6 +22,12 @@ def test_campaign_tables_agree_with_their_own_jobs(spark, data_root, scratch):
     assert audience.count() == published["profile"].count() == published["audience"].count()
 
 
+def test_campaign_of_an_empty_log(spark, scratch):
+    for name in ("action_log", "action_updates"):
+        spark.createDataFrame([], LOG_SCHEMA).write.parquet(f"{scratch}/{name}.parquet")
+    assert campaign.campaign_audience(spark, scratch).count() == 0
+
+
 def test_backtest_counts_hits(spark, data_root):
     found = campaign.recommendation_backtest(spark, f"{data_root}/sf0.01").orderBy("k").collect()
     offers = {}

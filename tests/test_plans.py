@@ -3,6 +3,7 @@ product or nested-loop join, and push filters and column pruning into the
 Parquet scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.operators import labels, metrics, recommend, tags
 from basketlens.plans.common import load_actions, load_log
@@ -73,3 +74,12 @@ def test_event_weights_read_actions_for_totals_factors_and_rows(spark, data_root
     plan = _plan(tags.event_weights(time_parts(load_log(spark, f"{data_root}/sf0.001"))))
     assert plan.count("FileScan parquet") == 3
     assert "Exchange hashpartitioning(customer_id" in plan and "Union" not in plan
+
+
+def test_known_figures_are_not_read_again(spark, data_root):
+    actions = load_actions(spark, f"{data_root}/sf0.001")
+    latest = actions.agg(F.max("action_date").alias("latest")).first().latest
+    told = labels.user_profile(actions, latest=F.lit(latest))
+    assert "Subquery" not in _plan(told)
+    assert "Subquery" not in _plan(recommend.recommend_tags(actions))
+    assert set(told.collect()) == set(labels.user_profile(actions).collect())
